@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import config
-from tillwise.operators import aggregates, backtest, cleaning, pricing, ranking, segments
+from tillwise.operators import aggregates, backtest, cleaning, pricing, quality, ranking, segments, stats, timeseries
 from tillwise.sources import materialize, read_raw
 
 
@@ -365,3 +365,113 @@ def best_conditions(spark: SparkSession, root: str) -> DataFrame:
     st = Stages(spark, root)
     by_cond = pricing.mean_price_change(st.recs, ["time_slot", "weather"])
     return backtest.best_conditions(st.breakdown, st.priced, by_cond)
+
+
+# ----------------------------------------------------------------- quality
+
+
+def blank_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.blank_value_counts(raw_lines(spark, root))
+
+
+def domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.domain_violations(raw_lines(spark, root))
+
+
+def duplicate_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_ids(raw_lines(spark, root))
+
+
+def revenue_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.revenue_mismatches(lines(spark, root))
+
+
+def price_tier_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_tier_violations(menu(spark, root))
+
+
+def line_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.line_profile(lines(spark, root))
+
+
+def orphan_items(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_items(lines(spark, root), menu(spark, root))
+
+
+def attribute_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.attribute_mismatches(lines(spark, root), menu(spark, root))
+
+
+def slot_availability_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.slot_availability_violations(lines(spark, root), menu(spark, root))
+
+
+def item_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.item_attribute_conflicts(lines(spark, root))
+
+
+def menu_line_key_diff(spark: SparkSession, root: str) -> DataFrame:
+    m = menu(spark, root).select("item_name")
+    sold = lines(spark, root).select("item_name")
+    return quality.key_diff(m, sold, "item_name", "menu_only", "lines_only")
+
+
+def day_sheet_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.day_sheet_reconciliation(lines(spark, root), sheets(spark, root))
+
+
+def missing_days(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_days(lines(spark, root))
+
+
+# ------------------------------------------------------- daily table, stats
+
+
+def daily_table(valid: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Sheets inner-joined to daily metrics per outlet-day, with the out-of-stock flag."""
+    metrics = aggregates.daily_metrics(valid).drop(*aggregates.DAY_ATTRIBUTES)
+    joined = sheet.join(metrics, ["outlet_id", "sale_date"], "inner")
+    return joined.withColumn(
+        "out_of_stock_flag", F.when(F.col("out_of_stock_items") != "", F.lit(1)).otherwise(F.lit(0)).cast("long")
+    )
+
+
+def pairwise_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return stats.pairwise_correlation(daily_table(lines(spark, root), sheets(spark, root)))
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    pairs = materialize(pairwise_correlations(spark, root), "correlations")
+    return stats.correlation_matrix(pairs)
+
+
+def selected_correlations(spark: SparkSession, root: str) -> DataFrame:
+    pairs = materialize(pairwise_correlations(spark, root), "correlations")
+    return stats.select_pairs(pairs)
+
+
+# -------------------------------------------------------------- time series
+
+
+def seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.chain_decomposition(lines(spark, root))
+
+
+def outlet_seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.outlet_decomposition(lines(spark, root))[0]
+
+
+def _decomposed(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(seasonal_decomposition(spark, root), "decomposition")
+
+
+def weekly_seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.weekly_profile(_decomposed(spark, root))
+
+
+def monthly_trend_direction(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.trend_direction(_decomposed(spark, root))
+
+
+def decomposition_summary(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.decomposition_summary(_decomposed(spark, root))

@@ -591,6 +591,110 @@ FROM (
 """
 
 
+_RAW_COLS = (
+    ("transaction_id", False), ("outlet_id", False), ("sale_date", True), ("month", True), ("day_of_week", True),
+    ("is_weekend", True), ("order_time", True), ("time_slot", True), ("weather", True), ("temperature", False),
+    ("academic_period", True), ("customer_segment", True), ("table_no", False), ("order_type", True),
+    ("item_name", True), ("category", True), ("is_vegetarian", True), ("price_tier", True), ("base_price", False),
+    ("quantity", False), ("footfall", False), ("revenue", False), ("loaded_at", False),
+)
+BLANK_VALUE_COUNTS = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({(_clean(c) if text else c)} IS NULL) AS BIGINT) AS blank_count FROM order_lines"
+    for c, text in _RAW_COLS
+) + ") t"
+
+_DOMAINS = {
+    "month": MONTHS, "day_of_week": DAYS, "time_slot": SLOTS, "weather": WEATHER, "academic_period": PERIODS,
+    "customer_segment": SEGMENTS, "order_type": ORDER_TYPES, "price_tier": TIERS,
+}
+_DOM_VALUES = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {v!r} AS value" for c, vals in _DOMAINS.items() for v in vals)
+_OBSERVED = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, regexp_replace({c}, '^[ \\t]+|[ \\t]+$', '', 'g') AS value FROM order_lines" for c in _DOMAINS
+)
+DOMAIN_VIOLATIONS = f"""
+WITH dom AS ({_DOM_VALUES}),
+obs AS (SELECT column_name, value, CAST(count(*) AS BIGINT) AS row_count FROM ({_OBSERVED}) o
+        WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, 'unknown' AS kind, row_count FROM obs
+WHERE NOT EXISTS (SELECT 1 FROM dom WHERE dom.column_name = obs.column_name AND dom.value = obs.value)
+UNION ALL
+SELECT column_name, value, 'absent', CAST(0 AS BIGINT) FROM dom
+WHERE NOT EXISTS (SELECT 1 FROM obs WHERE dom.column_name = obs.column_name AND dom.value = obs.value)
+"""
+DUPLICATE_TRANSACTION_IDS = """
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT loaded_at) AS BIGINT) AS version_count,
+  count(DISTINCT o) = 1 AS identical_copies
+FROM (SELECT transaction_id, loaded_at, o FROM order_lines o) t
+GROUP BY transaction_id HAVING count(*) >= 2
+"""
+REVENUE_MISMATCHES = _with("valid") + """
+SELECT transaction_id, base_price, quantity, revenue, base_price * quantity AS expected_revenue FROM valid
+WHERE NOT coalesce(revenue = base_price * quantity, false) OR revenue < 0
+"""
+PRICE_TIER_VIOLATIONS = _with("menu") + """
+SELECT item_name, base_price, price_tier, e AS expected_tier FROM (
+  SELECT *, CASE WHEN base_price < 200 THEN 'Budget' WHEN base_price <= 400 THEN 'Mid-range'
+                 WHEN base_price > 400 THEN 'Premium' END AS e FROM menu) t
+WHERE price_tier IS DISTINCT FROM e OR price_tier IS NULL
+"""
+LINE_PROFILE = _with("valid") + """
+SELECT CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT item_name) AS BIGINT) AS item_count,
+  CAST(count(DISTINCT category) AS BIGINT) AS category_count, CAST(count(DISTINCT outlet_id) AS BIGINT) AS outlet_count,
+  min(sale_date) AS first_date, max(sale_date) AS last_date, CAST(count(DISTINCT sale_date) AS BIGINT) AS day_count
+FROM valid
+"""
+ORPHAN_ITEMS = _with("valid", "menu") + """
+SELECT item_name, CAST(count(*) AS BIGINT) AS line_count FROM valid
+WHERE item_name NOT IN (SELECT item_name FROM menu) GROUP BY item_name
+"""
+ATTRIBUTE_MISMATCHES = _with("valid", "menu") + """
+SELECT transaction_id, attribute, line_value, menu_value FROM (
+  SELECT v.transaction_id,
+    unnest(['category', 'base_price', 'price_tier', 'is_vegetarian']) AS attribute,
+    unnest([v.category, CAST(v.base_price AS VARCHAR), v.price_tier, CAST(v.is_vegetarian AS VARCHAR)]) AS line_value,
+    unnest([m.category, CAST(m.base_price AS VARCHAR), m.price_tier, CAST(m.is_vegetarian AS VARCHAR)]) AS menu_value
+  FROM valid v JOIN menu m USING (item_name)
+) t WHERE line_value IS DISTINCT FROM menu_value
+"""
+SLOT_AVAILABILITY_VIOLATIONS = _with("valid", "menu") + """
+SELECT v.transaction_id, v.item_name, v.time_slot FROM valid v JOIN menu m USING (item_name)
+WHERE NOT coalesce(list_contains(m.available_slots, v.time_slot), false)
+"""
+ITEM_ATTRIBUTE_CONFLICTS = _with("valid") + """
+SELECT item_name, attribute, CAST(count(DISTINCT value) AS BIGINT) AS distinct_values FROM (
+  SELECT item_name, unnest(['category', 'base_price', 'price_tier', 'is_vegetarian']) AS attribute,
+    unnest([category, CAST(base_price AS VARCHAR), price_tier, CAST(is_vegetarian AS VARCHAR)]) AS value
+  FROM valid
+) t WHERE value IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT value) > 1
+"""
+MENU_LINE_KEY_DIFF = _with("valid", "menu") + """
+SELECT item_name, 'menu_only' AS side FROM (SELECT item_name FROM menu EXCEPT SELECT item_name FROM valid) a
+UNION ALL
+SELECT item_name, 'lines_only' FROM (SELECT item_name FROM valid EXCEPT SELECT item_name FROM menu) b
+"""
+MISSING_DAYS = _with("valid") + """
+SELECT s.outlet_id, CAST(d.missing_date AS DATE) AS missing_date
+FROM (SELECT outlet_id, min(sale_date) AS lo, max(sale_date) AS hi FROM valid GROUP BY outlet_id) s,
+  LATERAL (SELECT unnest(generate_series(s.lo, s.hi, INTERVAL 1 DAY)) AS missing_date) d
+WHERE CAST(d.missing_date AS DATE) > s.lo AND CAST(d.missing_date AS DATE) < s.hi
+  AND NOT EXISTS (SELECT 1 FROM valid v WHERE v.outlet_id = s.outlet_id AND v.sale_date = CAST(d.missing_date AS DATE))
+"""
+DAY_SHEET_RECONCILIATION = _with("daily", "sheets") + """
+SELECT outlet_id, sale_date, attribute, sheet_value, line_value FROM (
+  SELECT coalesce(s.outlet_id, l.outlet_id) AS outlet_id, coalesce(s.sale_date, l.sale_date) AS sale_date,
+    unnest(['presence', 'month', 'day_of_week', 'is_weekend', 'weather', 'temperature', 'academic_period', 'footfall']) AS attribute,
+    unnest([CASE WHEN s.outlet_id IS NOT NULL THEN 'present' END, s.month, s.day_of_week, CAST(s.is_weekend AS VARCHAR),
+            s.weather, CAST(s.temperature AS VARCHAR), s.academic_period, CAST(s.footfall AS VARCHAR)]) AS sheet_value,
+    unnest([CASE WHEN l.outlet_id IS NOT NULL THEN 'present' END, l.month, l.day_of_week, CAST(l.is_weekend AS VARCHAR),
+            l.weather, CAST(l.temperature AS VARCHAR), l.academic_period, CAST(l.footfall AS VARCHAR)]) AS line_value,
+    s.outlet_id IS NOT NULL AND l.outlet_id IS NOT NULL AS both_sides
+  FROM sheets s FULL JOIN daily l ON s.outlet_id = l.outlet_id AND s.sale_date = l.sale_date
+) t
+WHERE (attribute = 'presence' AND NOT both_sides)
+   OR (attribute <> 'presence' AND both_sides AND sheet_value IS DISTINCT FROM line_value)
+"""
+
+
 def oracles() -> dict[str, str]:
     """Report name to DuckDB statement."""
     return {
@@ -637,4 +741,17 @@ def oracles() -> dict[str, str]:
         "uplift_by_dimension": UPLIFT_BY_DIMENSION,
         "top_categories_by_uplift": TOP_CATEGORIES_BY_UPLIFT,
         "top_bottom_categories_by_uplift": TOP_BOTTOM_CATEGORIES_BY_UPLIFT,
+        "blank_value_counts": BLANK_VALUE_COUNTS,
+        "domain_violations": DOMAIN_VIOLATIONS,
+        "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS,
+        "revenue_mismatches": REVENUE_MISMATCHES,
+        "price_tier_violations": PRICE_TIER_VIOLATIONS,
+        "line_profile": LINE_PROFILE,
+        "orphan_items": ORPHAN_ITEMS,
+        "attribute_mismatches": ATTRIBUTE_MISMATCHES,
+        "slot_availability_violations": SLOT_AVAILABILITY_VIOLATIONS,
+        "item_attribute_conflicts": ITEM_ATTRIBUTE_CONFLICTS,
+        "menu_line_key_diff": MENU_LINE_KEY_DIFF,
+        "missing_days": MISSING_DAYS,
+        "day_sheet_reconciliation": DAY_SHEET_RECONCILIATION,
     }
