@@ -295,3 +295,64 @@ def histogram(df: DataFrame, col: str = "price_change_pct", bins: int = 30) -> D
         )
         .orderBy("bin")
     )
+
+
+def _item_grams(items: DataFrame, width: int) -> DataFrame:
+    """Every substring of 1 … ``width`` characters of each lower-cased item name (and '')."""
+    name = F.lower(F.col("item_name"))
+    n = F.length(name)
+
+    def of_width(k: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.substring(name, i, k))
+
+    grams = [of_width(k) for k in range(1, width + 1)]
+    every = F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *grams)))
+    return items.select("item_name", F.explode(every).alias("_gram"))
+
+
+def resolve_patterns(requests: DataFrame, items: DataFrame, width: int = 3) -> DataFrame:
+    """Per request, the item picked by its first matching pattern (first name in code-point order).
+
+    A pattern matches when it occurs, lower-cased and untrimmed, in the
+    lower-cased item name. Instead of testing every pattern against every
+    name, patterns and names are equi-joined on the pattern's leading
+    n-gram (up to ``width`` characters), which every matching name contains,
+    and only those candidates are checked with ``contains``. The result is
+    exact; a frequent n-gram only widens the candidate set, never drops one.
+    """
+    pats = requests.select("request_id", F.posexplode("patterns").alias("_pos", "_pattern")).filter(
+        F.col("_pattern").isNotNull()
+    )
+    pats = pats.withColumn("_p", F.lower("_pattern")).withColumn("_gram", F.substring("_p", 1, width))
+    grams = _item_grams(items.select("item_name").distinct(), width)
+    cand = pats.join(grams, "_gram")
+    hits = cand.filter(F.lower(F.col("item_name")).contains(F.col("_p")))
+    return hits.groupBy("request_id").agg(F.min(F.struct("_pos", "item_name")).alias("_m")).select(
+        "request_id", F.col("_m.item_name").alias("item_name")
+    )
+
+
+def lookup_prices(recs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Recommended price for each request's resolved item and conditions, or the reason there is none."""
+    picked = resolve_patterns(requests, recs)
+    ok_cond = (
+        F.coalesce(F.col("time_slot").isin(*config.SLOTS), F.lit(False))
+        & F.coalesce(F.col("day_type").isin(*config.DAY_TYPES), F.lit(False))
+        & F.coalesce(F.col("weather").isin(*config.WEATHER), F.lit(False))
+    )
+    req = requests.select("request_id", "time_slot", "day_type", "weather").join(picked, "request_id", "left")
+    req = req.withColumn(
+        "reason",
+        F.when(F.col("item_name").isNull(), "no_item").when(~ok_cond, "bad_condition"),
+    )
+    r = recs.select("item_name", "time_slot", "day_type", "weather", "base_price", "recommended_price", "direction")
+    priced = req.join(r, ["item_name", "time_slot", "day_type", "weather"], "left")
+    good = F.col("reason").isNull()
+    return priced.select(
+        "request_id",
+        F.when(good, F.col("item_name")).alias("item_name"),
+        F.when(good, F.col("base_price")).alias("base_price"),
+        F.when(good, F.col("recommended_price")).alias("recommended_price"),
+        F.when(good, F.col("direction")).alias("direction"),
+        "reason",
+    ).orderBy("request_id")

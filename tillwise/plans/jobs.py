@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import config
-from tillwise.operators import aggregates, backtest, cleaning, pricing, quality, ranking, segments, stats, timeseries
+from tillwise.operators import aggregates, backtest, baskets, cleaning, pricing, quality, ranking, segments, stats, timeseries
 from tillwise.sources import materialize, read_raw
 
 
@@ -475,3 +475,35 @@ def monthly_trend_direction(spark: SparkSession, root: str) -> DataFrame:
 
 def decomposition_summary(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.decomposition_summary(_decomposed(spark, root))
+
+
+def price_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.lookup_prices(Stages(spark, root).recs, read_raw(spark, root, "price_requests"))
+
+
+def item_pair_co_occurrence(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.co_occurrence(lines(spark, root))
+
+
+# ------------------------------------------------------------- whole jobs
+
+
+def daily_table_build(spark: SparkSession, root: str) -> DataFrame:
+    from tillwise.plans import runs
+    from tillwise.sources.sinks import scratch_path
+
+    return runs.ingestion(spark, root, scratch_path(spark, "ingestion"))
+
+
+def price_recommendation_run(spark: SparkSession, root: str) -> DataFrame:
+    from tillwise.plans import runs
+    from tillwise.sources.sinks import scratch_path
+
+    return runs.pricing_run(spark, root, scratch_path(spark, "pricing"))
+
+
+def revenue_backtest_run(spark: SparkSession, root: str) -> DataFrame:
+    from tillwise.plans import runs
+    from tillwise.sources.sinks import scratch_path
+
+    return runs.backtest_run(spark, root, scratch_path(spark, "backtest"))

@@ -694,6 +694,39 @@ WHERE (attribute = 'presence' AND NOT both_sides)
    OR (attribute <> 'presence' AND both_sides AND sheet_value IS DISTINCT FROM line_value)
 """
 
+ITEM_PAIR_CO_OCCURRENCE = _with("valid") + """
+SELECT a.item_name AS item_a, b.item_name AS item_b, CAST(count(*) AS BIGINT) AS basket_count
+FROM (SELECT DISTINCT outlet_id, sale_date, table_no, item_name FROM valid) a
+JOIN (SELECT DISTINCT outlet_id, sale_date, table_no, item_name FROM valid) b
+  ON a.outlet_id = b.outlet_id AND a.sale_date = b.sale_date AND a.table_no = b.table_no
+ AND a.item_name COLLATE "binary" < b.item_name COLLATE "binary"
+GROUP BY 1, 2
+"""
+PRICE_LOOKUP_REQUESTS = _with("recs") + """
+SELECT q.request_id,
+  CASE WHEN ok THEN q.item_name END AS item_name, CASE WHEN ok THEN r.base_price END AS base_price,
+  CASE WHEN ok THEN r.recommended_price END AS recommended_price, CASE WHEN ok THEN r.direction END AS direction,
+  CASE WHEN q.item_name IS NULL THEN 'no_item' WHEN NOT cond THEN 'bad_condition' END AS reason
+FROM (
+  SELECT p.request_id, p.time_slot, p.day_type, p.weather, m.item_name,
+    coalesce(p.time_slot IN ('Morning','Afternoon','Evening','Dinner'), false)
+      AND coalesce(p.day_type IN ('Weekday','Weekend'), false)
+      AND coalesce(p.weather IN ('Dry Day','Light Drizzle','Heavy Rain','Clear After Rain'), false) AS cond,
+    m.item_name IS NOT NULL AND coalesce(p.time_slot IN ('Morning','Afternoon','Evening','Dinner'), false)
+      AND coalesce(p.day_type IN ('Weekday','Weekend'), false)
+      AND coalesce(p.weather IN ('Dry Day','Light Drizzle','Heavy Rain','Clear After Rain'), false) AS ok
+  FROM price_requests p
+  LEFT JOIN (
+    SELECT request_id, arg_min(item_name, (pos, item_name COLLATE "binary")) AS item_name FROM (
+      SELECT x.request_id, x.pos, i.item_name
+      FROM (SELECT request_id, unnest(patterns) AS pat, generate_subscripts(patterns, 1) AS pos FROM price_requests) x
+      JOIN (SELECT DISTINCT item_name FROM recs) i ON contains(lower(i.item_name), lower(x.pat))
+    ) h GROUP BY request_id
+  ) m USING (request_id)
+) q
+LEFT JOIN recs r ON r.item_name = q.item_name AND r.time_slot = q.time_slot AND r.day_type = q.day_type AND r.weather = q.weather
+"""
+
 
 def oracles() -> dict[str, str]:
     """Report name to DuckDB statement."""
@@ -754,4 +787,6 @@ def oracles() -> dict[str, str]:
         "menu_line_key_diff": MENU_LINE_KEY_DIFF,
         "missing_days": MISSING_DAYS,
         "day_sheet_reconciliation": DAY_SHEET_RECONCILIATION,
+        "item_pair_co_occurrence": ITEM_PAIR_CO_OCCURRENCE,
+        "price_lookup_requests": PRICE_LOOKUP_REQUESTS,
     }
