@@ -117,6 +117,8 @@ class ForestParams:
     feature_subset_strategy: str = "all"
     seed: int = 42
     max_bins: int = 32
+    # Memory for split statistics per pass; larger values train more nodes per pass.
+    max_memory_mb: int = 2048
 
 
 PRIMARY_FOREST = ForestParams()

@@ -242,3 +242,23 @@ def top_k(df: DataFrame, by: str, k: int, tie_keys: Sequence[str], cols: Sequenc
     # At most k rows remain, so a single-partition window is bounded.
     w = Window.partitionBy(F.lit(1)).orderBy(F.desc(by), *tie_keys)
     return top.select(F.row_number().over(w).cast("long").alias("rank"), *cols).orderBy("rank")
+
+
+def banded_rank(df: DataFrame, bands: Sequence[Column], order: Sequence[Column]) -> DataFrame:
+    """Add a 1-based global ``rank`` in ascending ``order`` without a single-task window.
+
+    ``bands`` must be a prefix-monotone coarsening of ``order`` (rows of a
+    lower band tuple sort first); each band is ranked in its own window
+    partition and offset by the row counts of all lower bands.
+    """
+    names = [f"_b{i}" for i in range(len(bands))]
+    banded = df.select("*", *[b.alias(n) for b, n in zip(bands, names)])
+    per = banded.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
+    # The band table has one row per band; its running count is a small window.
+    before = Window.partitionBy(F.lit(1)).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(*names, F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast("long").alias("_before"))
+    within = Window.partitionBy(*names).orderBy(*order)
+    ranked = banded.withColumn("_rn", F.row_number().over(within))
+    return ranked.join(offsets, names).select(
+        *[F.col(c) for c in df.columns], (F.col("_before") + F.col("_rn")).cast("long").alias("rank")
+    )

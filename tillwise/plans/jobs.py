@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import config
-from tillwise.operators import aggregates, backtest, baskets, cleaning, pricing, quality, ranking, segments, stats, timeseries
+from tillwise.operators import aggregates, backtest, baskets, cleaning, features, models, pricing, quality, ranking, segments, stats, timeseries
 from tillwise.sources import materialize, read_raw
 
 
@@ -507,3 +509,231 @@ def revenue_backtest_run(spark: SparkSession, root: str) -> DataFrame:
     from tillwise.sources.sinks import scratch_path
 
     return runs.backtest_run(spark, root, scratch_path(spark, "backtest"))
+
+
+# --------------------------------------------------------------- modelling
+
+
+class ModelStages:
+    """Feature table, date split, folds and fitted demand models, built on first use."""
+
+    FOLDS = 5
+
+    def __init__(self, spark: SparkSession, root: str, stages: Stages | None = None):
+        self.spark = spark
+        self.root = root
+        self.st = stages or Stages(spark, root)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return materialize(features.feature_matrix(self.st.lines, self.st.segments), "features")
+
+    @cached_property
+    def train(self) -> DataFrame:
+        return models.spread(self.features.filter(F.col("split") == "train")).cache()
+
+    @cached_property
+    def linear(self) -> "models.LinearModel":
+        return models.fit_linear(self.train)
+
+    @cached_property
+    def forest(self):
+        return models.fit_forest(self.train, config.PRIMARY_FOREST)
+
+    @cached_property
+    def linear_scored(self) -> DataFrame:
+        return materialize(models.score(self.features, self.linear.prediction()), "linear_scored")
+
+    @cached_property
+    def forest_scored(self) -> DataFrame:
+        return materialize(models.score_forest(self.forest, self.features), "forest_scored")
+
+    def test_rmse(self, scored: DataFrame) -> float:
+        m = models.regression_metrics(scored.filter(F.col("split") == "test"))
+        rows = m.collect()
+        return rows[0].rmse if rows else float("nan")
+
+    @cached_property
+    def selection(self) -> tuple[str, float, float | None]:
+        """('primary' or 'fallback', primary test RMSE, fallback test RMSE or None)."""
+        primary = self.test_rmse(self.forest_scored)
+        linear = self.test_rmse(self.linear_scored)
+        if not primary >= linear:
+            return "primary", primary, None
+        fb = models.fit_forest(self.train, config.FALLBACK_FOREST)
+        fb_scored = materialize(models.score_forest(fb, self.features), "fallback_scored")
+        fb_rmse = self.test_rmse(fb_scored)
+        self._fallback = (fb, fb_scored)
+        return ("fallback" if fb_rmse <= primary else "primary"), primary, fb_rmse
+
+    @cached_property
+    def kept_forest(self):
+        kept = self.selection[0]
+        return self._fallback if kept == "fallback" else (self.forest, self.forest_scored)
+
+    @cached_property
+    def kept_params(self) -> config.ForestParams:
+        return config.FALLBACK_FOREST if self.selection[0] == "fallback" else config.PRIMARY_FOREST
+
+    @cached_property
+    def folds(self) -> DataFrame:
+        """Training rows with a 0-based contiguous ``fold`` in (sale_date, transaction_id) order."""
+        ranked = ranking.banded_rank(
+            self.features.filter(F.col("split") == "train"),
+            [F.col("sale_date"), F.floor(F.col("transaction_id") / F.lit(1 << 20))],
+            [F.col("transaction_id")],
+        )
+        n = ranked.agg(F.count(F.lit(1))).scalar()
+        with_fold = ranked.withColumn("fold", models.fold_expr(F.col("rank"), n, self.FOLDS))
+        return models.spread(materialize(with_fold, "folds")).cache()
+
+    def _fold_rmses(self, fit_score) -> list[float]:
+        out = []
+        for k in range(self.FOLDS):
+            held = self.folds.filter(F.col("fold") == k)
+            rest = self.folds.filter(F.col("fold") != k)
+            scored = fit_score(k, rest, held)
+            out.append(models.regression_metrics(scored, by=[]).collect()[0].rmse)
+        return out
+
+    @cached_property
+    def cv_linear(self) -> list[float]:
+        fits = models.fit_linear_folds(self.folds, "fold", self.FOLDS)
+        pred = F.lit(None).cast("double")
+        for k, m in enumerate(fits):
+            pred = F.when(F.col("fold") == k, m.prediction()).otherwise(pred)
+        scored = models.score(self.folds, pred, keep=("transaction_id", "fold"))
+        per = models.regression_metrics(scored, by=["fold"]).collect()
+        by_fold = {r.fold: r.rmse for r in per}
+        return [by_fold[k] for k in range(self.FOLDS)]
+
+    def cv_forest(self, params: config.ForestParams) -> list[float]:
+        def fit_score(k, rest, held):
+            return models.score_forest(models.fit_forest(rest, params), held, keep=("transaction_id",))
+
+        return self._fold_rmses(fit_score)
+
+    def learning_curve(self, params: config.ForestParams = config.PRIMARY_FOREST, steps: int = 10) -> DataFrame:
+        """Forest train and validation RMSE at 10% … 100% of each fold's training rows."""
+        sizes = self.folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
+        fold_n = {r.fold: r.n for r in sizes}
+        total = sum(fold_n.values())
+        rows = []
+        for step in range(1, steps + 1):
+            pct = step * 100 // steps
+            train_rmse, val_rmse, first_rows = [], [], None
+            for k in range(self.FOLDS):
+                rest_n = total - fold_n.get(k, 0)
+                m = max(1, (rest_n * pct) // 100)
+                start = sum(fold_n.get(j, 0) for j in range(k))
+                pos = F.when(F.col("rank") <= start, F.col("rank")).otherwise(F.col("rank") - fold_n.get(k, 0))
+                part = self.folds.filter((F.col("fold") != k) & (pos <= m))
+                held = self.folds.filter(F.col("fold") == k)
+                fit = models.fit_forest(part, params)
+                tr = models.regression_metrics(models.score_forest(fit, part, keep=("transaction_id",)), by=[]).collect()[0].rmse
+                va = models.regression_metrics(models.score_forest(fit, held, keep=("transaction_id",)), by=[]).collect()[0].rmse
+                train_rmse.append(tr)
+                val_rmse.append(va)
+                if k == 0:
+                    first_rows = m
+            rows.append((pct, first_rows, float(np.mean(train_rmse)), float(np.std(train_rmse)), float(np.mean(val_rmse)), float(np.std(val_rmse))))
+        return self.spark.createDataFrame(
+            rows,
+            "size_pct long, train_rows long, train_rmse_mean double, train_rmse_std double, val_rmse_mean double, val_rmse_std double",
+        )
+
+    def metrics(self) -> DataFrame:
+        lin = models.regression_metrics(self.linear_scored).withColumn("model", F.lit("linear"))
+        fst = models.regression_metrics(self.kept_forest[1]).withColumn("model", F.lit("forest"))
+        return lin.unionByName(fst).select("model", "split", "mae", "rmse", "r2")
+
+    def cv_table(self, params: config.ForestParams | None = None) -> DataFrame:
+        rows = []
+        forest = self.cv_forest(params or self.kept_params)
+        for name, vals in (("linear", self.cv_linear), ("forest", forest)):
+            rows.append((name, float(np.mean(vals)), float(np.std(vals))))
+        return self.spark.createDataFrame(rows, "model string, cv_rmse double, cv_std double")
+
+    def summary(self) -> DataFrame:
+        m = self.metrics()
+        wide = m.groupBy("model").agg(
+            *[
+                F.max(F.when(F.col("split") == s, F.col(c))).alias(f"{s}_{c}")
+                for s in ("train", "test")
+                for c in ("mae", "rmse", "r2")
+            ]
+        )
+        return wide.join(self.cv_table(), "model").select(
+            "model", "train_mae", "train_rmse", "train_r2", "test_mae", "test_rmse", "test_r2", "cv_rmse", "cv_std",
+            F.when(F.col("model") == "linear", 0).otherwise(1).alias("_o"),
+        ).orderBy("_o").drop("_o")
+
+
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return ModelStages(spark, root).features
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    return features.split_summary(ModelStages(spark, root).features)
+
+
+def target_summary(spark: SparkSession, root: str) -> DataFrame:
+    return features.target_summary(ModelStages(spark, root).features)
+
+
+def decode_features(spark: SparkSession, root: str) -> DataFrame:
+    fm = ModelStages(spark, root).features
+    if fm.filter(F.col("split") == "test").limit(1).count() == 0:
+        raise ValueError("the feature table has no test rows")
+    return features.decode_features(fm)
+
+
+def linear_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    return ModelStages(spark, root).linear_scored
+
+
+def forest_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    return ModelStages(spark, root).forest_scored
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    ms = ModelStages(spark, root)
+    lin = models.regression_metrics(ms.linear_scored).withColumn("model", F.lit("linear"))
+    fst = models.regression_metrics(ms.forest_scored).withColumn("model", F.lit("forest"))
+    return lin.unionByName(fst).select("model", "split", "mae", "rmse", "r2")
+
+
+def cross_validated_rmse(spark: SparkSession, root: str) -> DataFrame:
+    return ModelStages(spark, root).cv_table(config.PRIMARY_FOREST)
+
+
+def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    return ModelStages(spark, root).learning_curve(config.PRIMARY_FOREST)
+
+
+def demand_model_run(spark: SparkSession, root: str) -> DataFrame:
+    from tillwise.plans import runs
+    from tillwise.sources.sinks import scratch_path
+
+    return runs.modelling_run(spark, root, scratch_path(spark, "modelling"))
+
+
+def forest_selection(spark: SparkSession, root: str) -> DataFrame:
+    kept, primary, fallback = ModelStages(spark, root).selection
+    return spark.createDataFrame([(kept, primary, fallback)], "kept string, primary_test_rmse double, fallback_test_rmse double")
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    ms = ModelStages(spark, root)
+    return models.importance_table(models.feature_importance(ms.kept_forest[0]), spark)
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    s = ModelStages(spark, root).summary()
+    lin_test = s.filter(F.col("model") == "linear").select("test_rmse").scalar()
+    return s.select(
+        "*",
+        ((lin_test - F.col("test_rmse")) / lin_test * 100.0).alias("rmse_gain_pct"),
+        (F.col("train_rmse") / F.col("test_rmse")).alias("overfit_ratio"),
+        (F.col("test_rmse") > F.col("train_rmse") * 1.5).alias("overfit_warning"),
+    )
