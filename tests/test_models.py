@@ -73,3 +73,34 @@ def test_forest_predictions_within_training_range(stages):
     lo, hi = stages.train.agg(F.min("quantity"), F.max("quantity")).collect()[0]
     p = stages.forest_scored.agg(F.min("prediction"), F.max("prediction")).collect()[0]
     assert lo <= p[0] and p[1] <= hi
+
+
+def test_concurrent_runs_keep_item_order(spark):
+    df = spark.range(0, 1000)
+
+    def total_below(n: int) -> int:
+        return df.filter(F.col("id") < n).agg(F.sum("id")).first()[0] or 0
+
+    items = [0, 1, 10, 999, 1000, 500, 1]
+    expected = [n * (n - 1) // 2 for n in items]
+    assert models.run_concurrently(total_below, items, 4) == expected
+    assert models.run_concurrently(total_below, items, 1) == expected
+
+
+def test_concurrent_forest_fits_equal_sequential_fits(spark):
+    # Made-up rows for the test: quantity depends on two of three features.
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 5, size=(400, 3)).astype(float)
+    y = 1.0 + x[:, 0] + (x[:, 1] > 2) + rng.normal(0, 0.1, 400)
+    rows = [(i, float(a), float(b), float(c), float(q)) for i, ((a, b, c), q) in enumerate(zip(x, y))]
+    df = models.spread(spark.createDataFrame(rows, "transaction_id long, f0 double, f1 double, f2 double, quantity double")).cache()
+    params = config.ForestParams(num_trees=10, max_depth=4)
+    feats = ("f0", "f1", "f2")
+
+    def fit_sum(seed: int) -> float:
+        p = config.ForestParams(num_trees=params.num_trees, max_depth=params.max_depth, seed=seed)
+        m = models.fit_forest(df, p, features=feats, concurrent=3)
+        return models.score_forest(m, df, keep=("transaction_id",), features=feats).agg(F.sum("prediction")).first()[0]
+
+    seeds = [1, 2, 3]
+    assert models.run_concurrently(fit_sum, seeds, 3) == pytest.approx([fit_sum(s) for s in seeds])

@@ -588,13 +588,14 @@ class ModelStages:
         return models.spread(materialize(with_fold, "folds")).cache()
 
     def _fold_rmses(self, fit_score) -> list[float]:
-        out = []
-        for k in range(self.FOLDS):
-            held = self.folds.filter(F.col("fold") == k)
-            rest = self.folds.filter(F.col("fold") != k)
-            scored = fit_score(k, rest, held)
-            out.append(models.regression_metrics(scored, by=[]).collect()[0].rmse)
-        return out
+        """RMSE of ``fit_score`` on each fold, the five fits running concurrently."""
+        folds = self.folds
+
+        def one(k: int) -> float:
+            scored = fit_score(k, folds.filter(F.col("fold") != k), folds.filter(F.col("fold") == k))
+            return models.regression_metrics(scored, by=[]).collect()[0].rmse
+
+        return models.run_concurrently(one, list(range(self.FOLDS)), self.FOLDS)
 
     @cached_property
     def cv_linear(self) -> list[float]:
@@ -609,34 +610,38 @@ class ModelStages:
 
     def cv_forest(self, params: config.ForestParams) -> list[float]:
         def fit_score(k, rest, held):
-            return models.score_forest(models.fit_forest(rest, params), held, keep=("transaction_id",))
+            return models.score_forest(models.fit_forest(rest, params, concurrent=self.FOLDS), held, keep=("transaction_id",))
 
         return self._fold_rmses(fit_score)
 
     def learning_curve(self, params: config.ForestParams = config.PRIMARY_FOREST, steps: int = 10) -> DataFrame:
         """Forest train and validation RMSE at 10% … 100% of each fold's training rows."""
-        sizes = self.folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
+        folds = self.folds
+        sizes = folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
         fold_n = {r.fold: r.n for r in sizes}
         total = sum(fold_n.values())
+
+        def train_rows(pct: int, k: int) -> int:
+            return max(1, ((total - fold_n.get(k, 0)) * pct) // 100)
+
+        def one(task: tuple[int, int]) -> tuple[float, float]:
+            pct, k = task
+            start = sum(fold_n.get(j, 0) for j in range(k))
+            pos = F.when(F.col("rank") <= start, F.col("rank")).otherwise(F.col("rank") - fold_n.get(k, 0))
+            part = models.spread(folds.filter((F.col("fold") != k) & (pos <= train_rows(pct, k))))
+            held = folds.filter(F.col("fold") == k)
+            fit = models.fit_forest(part, params, concurrent=self.FOLDS)
+            tr = models.regression_metrics(models.score_forest(fit, part, keep=("transaction_id",)), by=[]).collect()[0].rmse
+            va = models.regression_metrics(models.score_forest(fit, held, keep=("transaction_id",)), by=[]).collect()[0].rmse
+            return tr, va
+
         rows = []
         for step in range(1, steps + 1):
             pct = step * 100 // steps
-            train_rmse, val_rmse, first_rows = [], [], None
-            for k in range(self.FOLDS):
-                rest_n = total - fold_n.get(k, 0)
-                m = max(1, (rest_n * pct) // 100)
-                start = sum(fold_n.get(j, 0) for j in range(k))
-                pos = F.when(F.col("rank") <= start, F.col("rank")).otherwise(F.col("rank") - fold_n.get(k, 0))
-                part = self.folds.filter((F.col("fold") != k) & (pos <= m))
-                held = self.folds.filter(F.col("fold") == k)
-                fit = models.fit_forest(part, params)
-                tr = models.regression_metrics(models.score_forest(fit, part, keep=("transaction_id",)), by=[]).collect()[0].rmse
-                va = models.regression_metrics(models.score_forest(fit, held, keep=("transaction_id",)), by=[]).collect()[0].rmse
-                train_rmse.append(tr)
-                val_rmse.append(va)
-                if k == 0:
-                    first_rows = m
-            rows.append((pct, first_rows, float(np.mean(train_rmse)), float(np.std(train_rmse)), float(np.mean(val_rmse)), float(np.std(val_rmse))))
+            res = models.run_concurrently(one, [(pct, k) for k in range(self.FOLDS)], self.FOLDS)
+            train_rmse = [r[0] for r in res]
+            val_rmse = [r[1] for r in res]
+            rows.append((pct, train_rows(pct, 0), float(np.mean(train_rmse)), float(np.std(train_rmse)), float(np.mean(val_rmse)), float(np.std(val_rmse))))
         return self.spark.createDataFrame(
             rows,
             "size_pct long, train_rows long, train_rmse_mean double, train_rmse_std double, val_rmse_mean double, val_rmse_std double",
