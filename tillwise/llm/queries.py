@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.near_duplicates import near_duplicates
 
 
@@ -20,3 +21,10 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
     """
     found = near_duplicates(_table(spark, root, "documents"), shingle_words=4, min_similarity=0.8)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in ten-word passages of benchmark items, with a digest of the items' ids."""
+    found = benchmark_overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"), window=10)
+    n_items, digest = F.size("items").cast("long"), F.sha2(F.concat_ws(",", "items"), 256)
+    return found.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

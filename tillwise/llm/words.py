@@ -35,7 +35,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_VALUE = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+_FOLDED = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+_EXACT = mix(_BYTES.astype(np.uint64) + np.uint64(1))
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -101,25 +102,30 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def word_blocks(texts: pa.Array, in_word: np.ndarray = SPACED) -> Iterator[tuple[int, WordBlock]]:
+def word_blocks(texts: pa.Array, in_word: np.ndarray = SPACED, keep_case: bool = False) -> Iterator[tuple[int, WordBlock]]:
     """Blocks of about BLOCK_BYTES with the index of their first text. Null and empty texts have no words."""
+    value = _EXACT if keep_case else _FOLDED
     data, offsets = text_bytes(texts)
     i, n = 0, len(offsets) - 1
     while i < n:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BLOCK_BYTES, "right")) - 1)
-        yield i, _block(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], in_word)
+        yield i, _block(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], in_word, value)
         i = j
 
 
-def _block(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> WordBlock:
+def _block(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, value: np.ndarray) -> WordBlock:
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = in_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * power[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return WordBlock(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return WordBlock(data, offsets, starts, ends, run_hashes(value[data], starts, ends), np.searchsorted(starts, offsets))
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run ``values[starts[i]:ends[i]]`` of 64-bit values; order counts, place does not."""
+    power, inverse = _power_tables(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
