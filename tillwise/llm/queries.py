@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import benchmark_overlap
+from tillwise.llm.line_rules import line_rules
 from tillwise.llm.near_duplicates import near_duplicates
 
 
@@ -28,3 +29,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     found = benchmark_overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"), window=10)
     n_items, digest = F.size("items").cast("long"), F.sha2(F.concat_ws(",", "items"), 256)
     return found.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_line_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts of every document and whether it is kept, with a source as the host."""
+    found = line_rules(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_frequent_words")
