@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.line_rules import line_rules
 from tillwise.llm.near_duplicates import near_duplicates
+from tillwise.llm.sequence_files import read_sequences, write_sequences
+from tillwise.llm.tokens import read_tokenizer
+from tillwise.sources.sinks import scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +38,9 @@ def document_line_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts of every document and whether it is kept, with a source as the host."""
     found = line_rules(_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_frequent_words")
+
+
+def token_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and checksums of every document, read back from sequence files that this report writes."""
+    files = write_sequences(_table(spark, root, "documents"), scratch_path(spark, "sequences"), read_tokenizer(), end_id=2)
+    return read_sequences(spark, files)
