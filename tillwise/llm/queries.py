@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.curve_packing import pack_along_curve
 from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.line_rules import line_rules
 from tillwise.llm.near_duplicates import near_duplicates
+from tillwise.llm.positive_unlabelled import fit_quality
+from tillwise.llm.samples import remainder
 from tillwise.llm.sequence_files import read_sequences, write_sequences
 from tillwise.llm.tokens import read_tokenizer
 from tillwise.sources.sinks import scratch_path
 
+#: Documents scored at least this for quality are kept; those scored at least this for toxicity are not.
+QUALITY_LIMIT, TOXICITY_LIMIT = 0.3, 0.7
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -44,3 +50,22 @@ def token_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and checksums of every document, read back from sequence files that this report writes."""
     files = write_sequences(_table(spark, root, "documents"), scratch_path(spark, "sequences"), read_tokenizer(), end_id=2)
     return read_sequences(spark, files)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents in packed sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    return packed_pieces(_table(spark, root, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The report of ``packed_documents`` for a table of documents."""
+    pieces = pack_along_curve(docs, read_tokenizer(), length=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of them, by id, is held out from fitting."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = fit_quality(docs.where(remainder("doc_id", 5) != 0), labels.where(remainder("doc_id", 5) != 0))
+    scored = docs.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_LIMIT).cast("int"))
