@@ -31,6 +31,9 @@ _CLASSES = [
 ]
 FEATURES = len(_CLASSES) + 7
 
+#: An estimated prior is lowered by this factor: one that is too high makes bad text pass, one that is too low only dulls the scores of good text.
+CAUTION = 0.9
+
 
 def style_features(texts: pa.Array) -> np.ndarray:
     """Shares of kinds of characters, words and repeats in each text; all 0 for one without words."""
@@ -83,13 +86,15 @@ def fit_network(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidd
     random = np.random.default_rng(5)
     weights = [random.normal(0, 0.3, (positive.shape[1], hidden)), np.zeros(hidden), random.normal(0, 0.3, hidden), np.zeros(1)]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    negative_risk = 0.1
     for step in range(1, steps + 1):
         p, u = (x[random.integers(0, len(x), batch)] for x in (positive, unlabelled))
         x = np.concatenate([p, u])
         h, margin = _forward(weights, x)
         good = 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
         as_bad = np.logaddexp(0, margin)
-        negative_risk = as_bad[batch:].mean() - prior * as_bad[:batch].mean()
+        # averaged over steps, since one batch alone often lies below zero by chance
+        negative_risk += 0.02 * (as_bad[batch:].mean() - prior * as_bad[:batch].mean() - negative_risk)
         slope = np.r_[-prior * good[:batch], good[batch:]] / batch  # of the risk of calling bad text good
         if negative_risk < 0:
             slope = -slope
@@ -109,13 +114,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None,
     """Fit on about ``max_rows`` documents labelled 1 and as many whose label isn't looked at.
 
     ``prior`` is the share of good text in ``docs``; without one it is estimated
-    as the share of 1 among ``labels``. Null labels and ids are ignored, and a
+    as the share of 1 among ``labels`` times CAUTION. Null labels and ids are ignored, and a
     document labelled both ways isn't trusted. Tables without any document
     labelled 1 raise ValueError.
     """
     labels = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
     if prior is None:
-        prior = labels.agg(F.avg("label")).first()[0] or 0.5
+        prior = CAUTION * (labels.agg(F.avg("label")).first()[0] or 0.5)
     trusted = hashed_sample(labels.where("label = 1").select("doc_id"), max_rows, "doc_id")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     features = F.arrow_udf(lambda texts: pa.array(style_features(texts).tolist(), pa.list_(pa.float64())), "array<double>")
