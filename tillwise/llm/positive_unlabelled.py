@@ -115,8 +115,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None,
 
     ``prior`` is the share of good text in ``docs``; without one it is estimated
     as the share of 1 among ``labels`` times CAUTION. Null labels and ids are ignored, and a
-    document labelled both ways isn't trusted. Tables without any document
-    labelled 1 raise ValueError.
+    document labelled both ways isn't trusted. Without any document labelled 1,
+    every text scores the prior.
     """
     labels = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
     if prior is None:
@@ -130,6 +130,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None,
         return found.flatten().to_numpy().reshape(-1, FEATURES)
 
     positive = measured(docs.join(F.broadcast(trusted), "doc_id"))  # at most about max_rows ids
+    unlabelled = measured(hashed_sample(docs, max_rows, "doc_id"))
+    prior = min(0.99, max(0.01, prior))
     if not len(positive):
-        raise ValueError("no document is labelled 1")
-    return fit_network(positive, measured(hashed_sample(docs, max_rows, "doc_id")), min(0.99, max(0.01, prior)))
+        flat = [np.zeros((FEATURES, 1)), np.zeros(1), np.zeros(1), np.array([np.log(prior / (1 - prior))])]
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), flat)
+    return fit_network(positive, unlabelled, prior)

@@ -13,6 +13,7 @@ from tillwise.llm.positive_unlabelled import fit_quality
 from tillwise.llm.samples import remainder
 from tillwise.llm.sequence_files import read_sequences, write_sequences
 from tillwise.llm.tokens import read_tokenizer
+from tillwise.llm.toxicity import fit_nearest_examples
 from tillwise.sources.sinks import scratch_path
 
 #: Documents scored at least this for quality are kept; those scored at least this for toxicity are not.
@@ -69,3 +70,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = fit_quality(docs.where(remainder("doc_id", 5) != 0), labels.where(remainder("doc_id", 5) != 0))
     scored = docs.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_LIMIT).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a third of them, by id, is held out from fitting."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    index = fit_nearest_examples(docs.where(remainder("doc_id", 3) != 1), labels.where(remainder("doc_id", 3) != 1))
+    scored = docs.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), index.score("text")["score"].alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_LIMIT).cast("int"))
