@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.class_model import class_model_scores
 from tillwise.llm.curve_packing import pack_along_curve
 from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.line_rules import line_rules
@@ -78,3 +79,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     index = fit_nearest_examples(docs.where(remainder("doc_id", 3) != 1), labels.where(remainder("doc_id", 3) != 1))
     scored = docs.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), index.score("text")["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXICITY_LIMIT).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a class-based model; a seventh of them, by id, is held out from it."""
+    return class_model_scores(_table(spark, root, "documents"), remainder("doc_id", 7) == 2)
