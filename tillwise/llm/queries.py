@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.class_model import class_model_scores
 from tillwise.llm.curve_packing import pack_along_curve
 from tillwise.llm.decontamination import benchmark_overlap
+from tillwise.llm.licenses import license_notices
 from tillwise.llm.line_rules import line_rules
 from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.positive_unlabelled import fit_quality
@@ -84,3 +85,25 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under a class-based model; a seventh of them, by id, is held out from it."""
     return class_model_scores(_table(spark, root, "documents"), remainder("doc_id", 7) == 2)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License labels of every document.
+
+    Counts and places are those of exact phrases, ``base_labels`` their labels;
+    ``labels`` adds those of notices with small errors, and ``score`` is the
+    share of letters that agree in the best match.
+    """
+    found = license_notices(_table(spark, root, "documents"))
+    places, exact, fuzzy = F.col("phrases.first_word"), F.col("phrases.label"), F.col("notices.label")
+    agreement = F.array_max(F.transform("notices", lambda x: 1 - x["errors"] / F.greatest(F.length(x["text"]), x["errors"], F.lit(1))))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        F.concat_ws(",", F.array_sort(F.array_distinct(exact))).alias("base_labels"),
+        F.concat_ws(",", F.array_sort(F.array_union(exact, fuzzy))).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(agreement, F.lit(0.0))).alias("score"),
+    )
