@@ -10,6 +10,7 @@ from tillwise.llm.curve_packing import pack_along_curve
 from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.licenses import license_notices
 from tillwise.llm.line_rules import line_rules
+from tillwise.llm.main_text import fit_main_text, main_text
 from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.positive_unlabelled import fit_quality
 from tillwise.llm.samples import remainder
@@ -107,3 +108,10 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         F.concat_ws(",", F.array_sort(F.array_union(exact, fuzzy))).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(agreement, F.lit(0.0))).alias("score"),
     )
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its number of characters."""
+    pages = _table(spark, root, "pages")
+    found = pages.select("page_id", "url", main_text(fit_main_text(pages), "html").alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
