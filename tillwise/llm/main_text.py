@@ -243,7 +243,7 @@ def main_text(model: BoostedTrees, page: str | Column) -> Column:
     return F.arrow_udf(extract, "string")(page)
 
 
-def fit_main_text(pages: DataFrame, max_pages: int = 2000, html_col: str = "html") -> BoostedTrees:
+def fit_main_text(pages: DataFrame, max_pages: int = 1000, html_col: str = "html") -> BoostedTrees:
     """Learn from about ``max_pages`` pages; empty and null pages teach nothing, and without any other no text is kept."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
