@@ -21,11 +21,13 @@ from tillwise.llm.words import ALPHANUMERIC, mix, run_hashes, word_blocks
 from tillwise.sources.sinks import materialize
 
 #: Lengths in bytes of the beginnings of words that are terms.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 #: Examples in a block of the index.
 BLOCK = 64
 #: Least evidence that a term marks toxic text, as a likelihood ratio statistic.
 EVIDENCE = 16.0
+#: Least share of toxic examples among those with the term; vaguer terms would make clean examples near.
+PURITY = 0.9
 _RESULT = "struct<score: double, examples: array<struct<id: string, similarity: double, label: int>>>"
 
 
@@ -146,7 +148,7 @@ def fit_nearest_examples(docs: DataFrame, labels: DataFrame, max_examples: int =
     share = toxic / max(1, n)
     own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     ratio = 2 * (F.col("toxic") * F.log(own / share) + F.when(own < 1, F.col("clean") * F.log((1 - own) / (1 - share))).otherwise(0)) if 0 < share < 1 else F.lit(0.0)
-    terms = counts.where(F.col("toxic") > 0).where(own > min(1.0, 3 * share)).where(ratio > EVIDENCE).toArrow().sort_by("term")
+    terms = counts.where(F.col("toxic") > 0).where(own >= PURITY).where(ratio > EVIDENCE).toArrow().sort_by("term")
     keys = terms["term"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     frequency = (terms["toxic"].to_numpy() + terms["clean"].to_numpy())[order]
