@@ -1,12 +1,14 @@
 """Numeric rules checked on small hand-built rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillwise.config import PricingPolicy
 from tillwise.operators import pricing, segments, stats, timeseries
+from tillwise.plans import jobs
 
 
 def test_p_value_matches_t_distribution(spark):
@@ -108,3 +110,16 @@ def test_histogram_of_constant_values(spark):
     df = spark.createDataFrame([(2.0,), (2.0,)], "price_change_pct double")
     rows = pricing.histogram(df, bins=30).collect()
     assert rows[0].row_count == 2 and sum(r.row_count for r in rows) == 2
+
+
+@pytest.mark.parametrize("days", [[i for i in range(29) if i != 9], range(13), []])
+def test_decomposition_fails_on_a_gap_or_a_short_series(spark, days):
+    rows = [(dt.date(2024, 5, 1) + dt.timedelta(i), 100 + i % 7) for i in days]
+    lines = spark.createDataFrame(rows, "sale_date date, revenue long")
+    with pytest.raises(Exception, match="gap or fewer than 14 days"):
+        timeseries.chain_decomposition(lines).collect()
+
+
+def test_reports_leave_unused_columns_unread(spark):
+    plan = jobs.daily_metrics(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "order_note" not in plan

@@ -8,6 +8,7 @@ the shuffle carries at most one row per key and map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -71,16 +72,13 @@ class Cleaned(NamedTuple):
 def latest_versions(raw: DataFrame, key: str = "transaction_id", version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the latest ``version``.
 
-    Exact repeats share key and version, so any of them may win. ``max_by``
-    over a struct is a declarative aggregate, so each map task forwards at
-    most one candidate per key to the shuffle.
+    Exact repeats share key and version, so any of them may win. Every column
+    is an aggregate of its own, so columns that a report doesn't use are
+    neither read nor shuffled, and each map task forwards at most one
+    candidate per key.
     """
-    cols = [c for c in raw.columns]
-    return (
-        raw.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-        .select("_row.*")
-    )
+    rest = [c for c in raw.columns if c != key]
+    return raw.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in rest]).select(*raw.columns)
 
 
 def _line_reason(df: DataFrame) -> Column:
@@ -99,15 +97,9 @@ def _line_reason(df: DataFrame) -> Column:
     )
 
 
-def resolve_lines(raw: DataFrame) -> DataFrame:
-    """Latest version of every transaction id with voids (quantity 0) removed."""
-    latest = latest_versions(raw)
-    return latest.filter(F.col("quantity").isNull() | (F.col("quantity") != 0))
-
-
-def type_lines(resolved: DataFrame) -> DataFrame:
-    """Parsed columns (suffix ``_p``), trimmed text (suffix ``_t``) and ``reason``."""
-    parsed = resolved.select(
+def type_lines(raw: DataFrame) -> DataFrame:
+    """Parsed columns (suffix ``_p``), trimmed text (suffix ``_t``) and ``reason``, row by row."""
+    parsed = raw.select(
         "*",
         parse_date("sale_date").alias("sale_date_p"),
         parse_time("order_time").alias("order_time_p"),
@@ -118,6 +110,16 @@ def type_lines(resolved: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", _line_reason(parsed))
 
 
+def resolve_lines(raw: DataFrame) -> DataFrame:
+    """Latest version of every typed line with voids (quantity 0) removed.
+
+    Whether a line is valid depends on that line alone, so it is settled
+    before versions are compared, and only its reason crosses the shuffle.
+    """
+    latest = latest_versions(type_lines(raw))
+    return latest.filter(F.col("quantity").isNull() | (F.col("quantity") != 0))
+
+
 def _typed_line_columns() -> list[Column]:
     out = []
     for c in LINE_COLUMNS:
@@ -139,9 +141,13 @@ def clean_order_lines(raw: DataFrame) -> Cleaned:
     text domains. Orphan items, wrong revenue and disagreeing copied
     attributes stay valid; the quality checks report them.
     """
-    typed = type_lines(resolve_lines(raw))
-    valid = typed.filter(F.col("reason").isNull()).select(*_typed_line_columns())
-    quarantine = typed.filter(F.col("reason").isNotNull()).select(*[F.col(c) for c in raw.columns], "reason")
+    return split_lines(resolve_lines(raw), raw.columns)
+
+
+def split_lines(resolved: DataFrame, raw_columns: Sequence[str]) -> Cleaned:
+    """Valid lines and the quarantine of a table from ``resolve_lines``."""
+    valid = resolved.filter(F.col("reason").isNull()).select(*_typed_line_columns())
+    quarantine = resolved.filter(F.col("reason").isNotNull()).select(*raw_columns, "reason")
     return Cleaned(valid, quarantine)
 
 
@@ -152,7 +158,7 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 
 def reject_reason_counts(raw: DataFrame) -> DataFrame:
     """Rows rejected by line cleaning per reason, every reason listed."""
-    typed = type_lines(resolve_lines(raw))
+    typed = resolve_lines(raw)
     counts = typed.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
     spark = raw.sparkSession
     reasons = spark.createDataFrame([(r, i) for i, r in enumerate(LINE_REJECT_REASONS)], "reason string, _ord int")

@@ -245,15 +245,6 @@ def guardrail_counts(recs: DataFrame, policy: PricingPolicy = PricingPolicy()) -
     )
 
 
-def gate_on_guardrails(recs: DataFrame, counts: DataFrame) -> DataFrame:
-    """``recs`` unchanged, but evaluating it fails when any guardrail count is non-zero."""
-    bad = counts.select((F.col("below_floor") + F.col("over_cap") + F.col("premium_unflagged")).alias("b")).scalar()
-    return recs.withColumn(
-        "item_name",
-        F.when(bad == 0, F.col("item_name")).otherwise(F.raise_error(F.lit("price guardrails breached"))),
-    )
-
-
 def mean_price_change(recs: DataFrame, by: list[str]) -> DataFrame:
     """Unweighted mean of the rounded price change per group, and the row count."""
     return recs.groupBy(*by).agg(

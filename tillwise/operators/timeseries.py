@@ -88,10 +88,12 @@ def chain_decomposition(lines: DataFrame) -> DataFrame:
     """
     series = daily_series(lines)
     shape = series_shape(series, [])
-    ok = shape.select((F.col("_no_gap") & F.col("_long")).alias("ok")).scalar()
-    out = decompose(series, [])
+    # the one row of the shape exists for any series, so a series that decompose drops is still tested
+    whole = F.coalesce(F.col("_no_gap") & F.col("_long"), F.lit(False))
+    tested = shape.select(F.when(whole, F.lit(True)).otherwise(F.raise_error(F.lit("daily series has a gap or fewer than 14 days"))).alias("_whole"))
+    out = tested.where("_whole").join(decompose(series, []), F.lit(True), "left")
     return out.select(
-        F.when(ok, F.col("sale_date")).otherwise(F.raise_error(F.lit("daily series has a gap or fewer than 14 days"))).alias("sale_date"),
+        "sale_date",
         "observed",
         "trend",
         "seasonal",

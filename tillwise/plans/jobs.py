@@ -309,7 +309,9 @@ def price_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guardrail_counts(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.guardrail_counts(Stages(spark, root).recs)
+    counts = pricing.guardrail_counts(Stages(spark, root).recs)
+    breached = F.col("below_floor") + F.col("over_cap") + F.col("premium_unflagged") > 0
+    return counts.withColumn("below_floor", F.when(breached, F.raise_error(F.lit("price guardrails breached"))).otherwise(F.col("below_floor")))
 
 
 def mean_price_change_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -463,6 +465,11 @@ def outlet_seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.outlet_decomposition(lines(spark, root))[0]
 
 
+def outlets_without_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Outlets whose daily revenue has a gap or is too short to decompose, with the reason."""
+    return timeseries.outlet_decomposition(lines(spark, root))[1]
+
+
 def _decomposed(spark: SparkSession, root: str) -> DataFrame:
     return materialize(seasonal_decomposition(spark, root), "decomposition")
 

@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from tillwise.operators import backtest, cleaning, features, models, pricing, quality
 from tillwise.plans import jobs
 from tillwise.sources import read_raw, write_table
+from tillwise.sources.sinks import materialize
 
 
 class JobFailed(RuntimeError):
@@ -37,7 +38,8 @@ def ingestion(spark: SparkSession, root: str, out: str) -> DataFrame:
     the removed sheet rows, the price-tier and line-identity check results,
     the outlet-days found on one side only, and ``daily_table``.
     """
-    lines = cleaning.clean_order_lines(read_raw(spark, root, "order_lines"))
+    raw = read_raw(spark, root, "order_lines")
+    lines = cleaning.split_lines(materialize(cleaning.resolve_lines(raw), "resolved-lines"), raw.columns)
     menu = cleaning.clean_menu_items(read_raw(spark, root, "menu_items"))
     sheets = cleaning.clean_outlet_days(read_raw(spark, root, "outlet_days"))
     clean_path = _write(lines.valid, out, "clean_lines", partition_by=["sale_date"])
@@ -63,15 +65,12 @@ def ingestion(spark: SparkSession, root: str, out: str) -> DataFrame:
 def pricing_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rank, measure elasticity, segment, and recommend a price for every item and condition.
 
-    Fails before writing recommendations if the segment and elasticity
+    Fails before writing anything if the segment and elasticity
     tables disagree on items or copied attributes, or any guardrail count is
     non-zero. Recommendations are written ordered by ABC class, segment and
     base price descending.
     """
     st = jobs.Stages(spark, root)
-    _write(st.abc, out, "abc")
-    _write(st.elasticity, out, "elasticity")
-    _write(st.segments, out, "segments")
     keys = quality.check_same_keys(st.segments.select("item_name"), st.elasticity.select("item_name"), ["item_name"])
     seg_attrs = st.segments.select("item_name", "category", "price_tier", "base_price", "abc_class", "elasticity")
     el_attrs = st.elasticity.select("item_name", "category", "price_tier", "base_price", "abc_class", "elasticity")
@@ -87,6 +86,9 @@ def pricing_run(spark: SparkSession, root: str, out: str) -> DataFrame:
             f"pricing checks failed: {bad_keys} item-set differences, {bad_attrs} attribute mismatches, "
             f"guardrails {guard.asDict()}"
         )
+    _write(st.abc, out, "abc")
+    _write(st.elasticity, out, "elasticity")
+    _write(st.segments, out, "segments")
     path = _write(pricing.order_recommendations(st.recs), out, "recommendations")
     return spark.read.parquet(path).select(
         "item_name", "time_slot", "day_type", "weather", "verdict", "recommended_price", "price_change_pct",
