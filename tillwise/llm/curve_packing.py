@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.samples import hashed_sample
@@ -73,6 +73,16 @@ def curve_keys(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(numbers))
 
 
+def _place(bounds: np.ndarray) -> Callable[..., Column]:
+    """Key and range of a text: its number on the curve leads, a hash of 30 bits breaks ties."""
+
+    def place(texts: pa.Array, ties: pa.Array) -> pa.Array:
+        keys = (curve_keys(texts).to_numpy() << 30) + ties.to_numpy()
+        return pa.StructArray.from_arrays([pa.array(keys), pa.array(np.searchsorted(bounds, keys, "right").astype(np.int32))], ["key", "range"])
+
+    return F.arrow_udf(place, "struct<key: long, range: int>")
+
+
 def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Sequences of at most ``length`` tokens from neighbouring documents.
 
@@ -90,16 +100,14 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = 2048, end_id
     if length & (length - 1):
         raise ValueError("length must be a power of two")
     spark = docs.sparkSession
-    key = F.arrow_udf(lambda texts: curve_keys(texts), "long")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    # the curve's number leads, a hash breaks ties
-    place = (F.shiftleft(key("text"), 30) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 34)).alias("key")
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = hashed_sample(docs, BOUND_ROWS, "doc_id", "text").select(place)
+    tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 34)
+    sample = hashed_sample(docs, BOUND_ROWS, "doc_id", "text").select(_place(np.zeros(0, np.int64))("text", tie)["key"].alias("key"))
     keys = np.sort(sample.toArrow()["key"].to_numpy())
     bounds = keys[np.arange(1, n_ranges) * len(keys) // n_ranges] if len(keys) else keys
-    in_range = F.arrow_udf(lambda keys: pa.array(np.searchsorted(bounds, keys.to_numpy(), "right").astype(np.int32)), "int")
-    ranged = docs.select("*", place).withColumn("range", in_range("key")).repartitionById(n_ranges, "range").sortWithinPartitions("key").select("doc_id", "text")
+    placed = docs.select("*", _place(bounds)("text", tie).alias("place"))
+    ranged = placed.repartitionById(n_ranges, F.col("place.range")).sortWithinPartitions("place.key").select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     definition = spark.sparkContext.broadcast(tokenizer)
     return ranged.mapInArrow(_packer(definition, length, end_id), f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tillwise.llm.words import SPACED, run_hashes, text_bytes
 
 #: Bytes of text encoded at a time; a longer text is taken as a whole.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 5 << 19
 #: Pieces remembered by a process.
 REMEMBERED = 2_500_000
 _SCATTERED = np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64)
