@@ -74,6 +74,11 @@ RAW_DATE_PATTERN = "d-MMM-yyyy"
 # ABC cuts on the cumulative revenue share, in percent.
 ABC_A_CUT = 70.0
 ABC_B_CUT = 90.0
+# Expected number of items and share of revenue (in percent) of each ABC class.
+CLASS_RANGES = {
+    "item_count": {"A": (35.0, 42.0), "B": (40.0, 50.0), "C": (108.0, 125.0)},
+    "revenue_pct": {"A": (66.0, 70.0), "B": (20.0, 24.0), "C": (8.0, 12.0)},
+}
 # Pareto rule: share of revenue and share of items.
 PARETO_SHARE = 80.0
 PARETO_ITEM_PCT = 20.0

@@ -7,6 +7,8 @@ AQE's skew-join handling splits what remains; quantities are held fixed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +45,11 @@ PRICED_COLUMNS = (
 )
 
 
-def price_lines(tests: DataFrame, recs: DataFrame) -> DataFrame:
-    """Each test line priced at its recommendation; unmatched lines keep the base price."""
+def price_lines(tests: DataFrame, recs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each test line priced at its recommendation; unmatched lines keep the base price.
+
+    ``keep`` names columns of the lines to carry besides the priced ones.
+    """
     keys = ["item_name", "time_slot", "day_type", "weather"]
     r = recs.select(*keys, "recommended_price", "direction", "verdict", "review_flag", F.lit(True).alias("_m"))
     joined = tests.join(r, keys, "left")
@@ -61,7 +66,7 @@ def price_lines(tests: DataFrame, recs: DataFrame) -> DataFrame:
             "dynamic_revenue": (price * F.col("quantity")).cast("long"),
         }
     ).withColumn("revenue_difference", F.col("dynamic_revenue") - F.col("static_revenue"))
-    return out.select(*PRICED_COLUMNS)
+    return out.select(*PRICED_COLUMNS, *keep)
 
 
 def unmatched_count(priced: DataFrame) -> DataFrame:
@@ -86,6 +91,17 @@ def total_uplift(priced: DataFrame) -> DataFrame:
     return agg.select("*", uplift.cast("long").alias("uplift"), pct.alias("uplift_pct"))
 
 
+def uplift_per(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Line count, static and dynamic revenue and uplift per combination of ``keys``; nulls form their own rows."""
+    agg = priced.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("static_revenue").cast("long").alias("static_revenue"),
+        F.sum("dynamic_revenue").cast("long").alias("dynamic_revenue"),
+    )
+    uplift, pct = _uplift_cols(F.col("static_revenue"), F.col("dynamic_revenue"))
+    return agg.select("*", uplift.cast("long").alias("uplift"), pct.alias("uplift_pct"))
+
+
 DIMENSIONS = ("category", "time_slot", "weather", "segment", "day_type")
 LISTED = {
     "time_slot": config.SLOTS,

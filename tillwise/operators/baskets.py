@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BASKET = ("outlet_id", "sale_date", "table_no")
 
 
+def basket_items(lines: DataFrame, basket: Sequence[str] = BASKET) -> DataFrame:
+    """Distinct (basket, item) rows; lines without an item name are left out."""
+    return lines.select(*basket, "item_name").filter(F.col("item_name").isNotNull()).distinct()
+
+
 def co_occurrence(lines: DataFrame, basket: Sequence[str] = BASKET) -> DataFrame:
     """Number of baskets holding each unordered item pair (item_a < item_b in code-point order).
 
@@ -21,8 +26,46 @@ def co_occurrence(lines: DataFrame, basket: Sequence[str] = BASKET) -> DataFrame
     are combined map-side before the final shuffle.
     """
     keys = list(basket)
-    items = lines.select(*keys, "item_name").filter(F.col("item_name").isNotNull()).distinct()
+    items = basket_items(lines, keys)
     a = items.select(*keys, F.col("item_name").alias("item_a"))
     b = items.select(*keys, F.col("item_name").alias("item_b"))
     pairs = a.join(b, keys).filter(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("basket_count"))
+
+
+def bundle_suggestions(lines: DataFrame, k: int = 3, basket: Sequence[str] = BASKET) -> DataFrame:
+    """For every item, the ``k`` items that share its baskets most beyond chance.
+
+    With N baskets, an item pair's gain is shared baskets × N minus the product
+    of both items' baskets, in exact decimals; only gains above 0 count. Ties go
+    to the name that is first in code-point order.
+    """
+    items = basket_items(lines, basket)
+    total = items.select(*basket).distinct().agg(F.count(F.lit(1))).scalar()
+    held = items.groupBy("item_name").agg(F.count(F.lit(1)).alias("_own"))
+    other = held.select(F.col("item_name").alias("suggested_item"), F.col("_own").alias("_other"))
+    a, b, shared = F.col("item_a"), F.col("item_b"), F.col("basket_count")
+    both_ways = co_occurrence(lines, basket).select(
+        F.inline(
+            F.array(
+                F.struct(a.alias("item_name"), b.alias("suggested_item"), shared),
+                F.struct(b.alias("item_name"), a.alias("suggested_item"), shared),
+            )
+        )
+    )
+    whole = "decimal(18,0)"
+    gain = shared.cast(whole) * total.cast(whole) - F.col("_own").cast(whole) * F.col("_other").cast(whole)
+    candidates = both_ways.join(held, "item_name").join(other, "suggested_item").withColumn("_gain", gain).filter("_gain > 0")
+    best = Window.partitionBy("item_name").orderBy(F.desc("_gain"), "suggested_item")
+    return (
+        candidates.withColumn("rank", F.row_number().over(best).cast("long"))
+        .filter(F.col("rank") <= k)
+        .select(
+            "item_name",
+            "rank",
+            "suggested_item",
+            "basket_count",
+            (shared / F.col("_own")).alias("confidence"),
+            (shared.cast("double") * total / (F.col("_own").cast("double") * F.col("_other"))).alias("lift"),
+        )
+    )

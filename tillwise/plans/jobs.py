@@ -16,7 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import config
-from tillwise.operators import aggregates, backtest, baskets, cleaning, features, models, pricing, quality, ranking, segments, stats, timeseries
+from tillwise.operators import (
+    aggregates,
+    backtest,
+    baskets,
+    cleaning,
+    expectations,
+    features,
+    models,
+    pricing,
+    quality,
+    ranking,
+    segments,
+    settling,
+    stats,
+    stockouts,
+    timeseries,
+)
 from tillwise.sources import materialize, read_raw
 
 
@@ -357,6 +373,18 @@ def uplift_by_dimension(spark: SparkSession, root: str) -> DataFrame:
     return Stages(spark, root).breakdown
 
 
+def category_slot_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Where dynamic pricing gains within a category: uplift by category and time slot."""
+    return backtest.uplift_per(Stages(spark, root).priced, ["category", "time_slot"])
+
+
+def outlet_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Uplift of every outlet at the chain-wide recommended prices."""
+    st = Stages(spark, root)
+    priced = backtest.price_lines(backtest.test_lines(st.lines), st.recs, keep=["outlet_id"])
+    return backtest.uplift_per(priced, ["outlet_id"])
+
+
 def top_categories_by_uplift(spark: SparkSession, root: str) -> DataFrame:
     return backtest.top_categories(Stages(spark, root).breakdown, 5)
 
@@ -454,6 +482,11 @@ def selected_correlations(spark: SparkSession, root: str) -> DataFrame:
     return stats.select_pairs(pairs)
 
 
+def expectation_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """ABC classes and priority correlations that leave their expected ranges."""
+    return expectations.range_warnings(abc_summary(spark, root), selected_correlations(spark, root))
+
+
 # -------------------------------------------------------------- time series
 
 
@@ -494,6 +527,21 @@ def item_pair_co_occurrence(spark: SparkSession, root: str) -> DataFrame:
     return baskets.co_occurrence(lines(spark, root))
 
 
+def item_bundle_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three items to suggest with each item."""
+    return baskets.bundle_suggestions(Stages(spark, root).lines)
+
+
+def stockout_lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue lost on days when a category was out of stock."""
+    return stockouts.lost_sales(Stages(spark, root).lines, materialize(sheets(spark, root), "sheets"))
+
+
+def revenue_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as known on every past day, to see when it has settled."""
+    return settling.revenue_as_known(raw_lines(spark, root))
+
+
 # ------------------------------------------------------------- whole jobs
 
 
