@@ -104,3 +104,21 @@ def test_concurrent_forest_fits_equal_sequential_fits(spark):
 
     seeds = [1, 2, 3]
     assert models.run_concurrently(fit_sum, seeds, 3) == pytest.approx([fit_sum(s) for s in seeds])
+
+
+def test_learning_curve_ends_at_the_cross_validated_error(stages):
+    small = config.ForestParams(num_trees=3, max_depth=3)
+    curve = stages.learning_curve(small, steps=2).orderBy("size_pct").collect()
+    n = stages.folds.count()
+    rest = n - -(-n // 5)
+    assert [(r.size_pct, r.train_rows) for r in curve] == [(50, rest // 2), (100, rest)]
+    assert curve[-1].val_rmse_mean == pytest.approx(np.mean(stages.cv_forest(small)), rel=0.05)
+
+
+def test_summary_reports_the_given_forest(stages):
+    small = config.ForestParams(num_trees=2, max_depth=2)
+    scored = models.score_forest(models.fit_forest(stages.train, small), stages.features).cache()
+    rows = {r.model: r for r in stages.summary(scored, small).collect()}
+    plain = scored.filter("split = 'test'").select("residual").toPandas()["residual"]
+    assert list(rows) == ["linear", "forest"]
+    assert rows["forest"].test_rmse == pytest.approx(float(np.sqrt((plain**2).mean())))

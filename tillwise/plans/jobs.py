@@ -683,28 +683,32 @@ class ModelStages:
             pct, k = task
             start = sum(fold_n.get(j, 0) for j in range(k))
             pos = F.when(F.col("rank") <= start, F.col("rank")).otherwise(F.col("rank") - fold_n.get(k, 0))
-            part = models.spread(folds.filter((F.col("fold") != k) & (pos <= train_rows(pct, k))))
-            held = folds.filter(F.col("fold") == k)
+            held = F.col("fold") == k
+            used = folds.filter(held | (pos <= train_rows(pct, k))).withColumn("side", F.when(held, "held").otherwise("train"))
+            part = used.filter(~held).repartition(models.partitions_for(train_rows(pct, k)))
             fit = models.fit_forest(part, params, concurrent=self.FOLDS)
-            tr = models.regression_metrics(models.score_forest(fit, part, keep=("transaction_id",)), by=[]).collect()[0].rmse
-            va = models.regression_metrics(models.score_forest(fit, held, keep=("transaction_id",)), by=[]).collect()[0].rmse
-            return tr, va
-
+            scored = models.regression_metrics(models.score_forest(fit, used, keep=("side",)), by=["side"])
+            rmse = {r.side: r.rmse for r in scored.collect()}
+            return rmse["train"], rmse["held"]
+
+        # All fits share one pool, largest first; a small fit is one task, so as many run as there are cores.
+        sizes_pct = [step * 100 // steps for step in range(1, steps + 1)]
+        tasks = [(pct, k) for pct in reversed(sizes_pct) for k in range(self.FOLDS)]
+        width = max(self.FOLDS, self.spark.sparkContext.defaultParallelism // models.partitions_for(total))
+        errors = dict(zip(tasks, models.run_concurrently(one, tasks, width)))
         rows = []
-        for step in range(1, steps + 1):
-            pct = step * 100 // steps
-            res = models.run_concurrently(one, [(pct, k) for k in range(self.FOLDS)], self.FOLDS)
-            train_rmse = [r[0] for r in res]
-            val_rmse = [r[1] for r in res]
-            rows.append((pct, train_rows(pct, 0), float(np.mean(train_rmse)), float(np.std(train_rmse)), float(np.mean(val_rmse)), float(np.std(val_rmse))))
+        for pct in sizes_pct:
+            train, held = zip(*[errors[pct, k] for k in range(self.FOLDS)])
+            rows.append((pct, train_rows(pct, 0), float(np.mean(train)), float(np.std(train)), float(np.mean(held)), float(np.std(held))))
         return self.spark.createDataFrame(
             rows,
             "size_pct long, train_rows long, train_rmse_mean double, train_rmse_std double, val_rmse_mean double, val_rmse_std double",
         )
 
-    def metrics(self) -> DataFrame:
+    def metrics(self, forest_scored: DataFrame | None = None) -> DataFrame:
+        """Errors of the linear model and of ``forest_scored`` (the kept forest's rows unless given)."""
         lin = models.regression_metrics(self.linear_scored).withColumn("model", F.lit("linear"))
-        fst = models.regression_metrics(self.kept_forest[1]).withColumn("model", F.lit("forest"))
+        fst = models.regression_metrics(forest_scored or self.kept_forest[1]).withColumn("model", F.lit("forest"))
         return lin.unionByName(fst).select("model", "split", "mae", "rmse", "r2")
 
     def cv_table(self, params: config.ForestParams | None = None) -> DataFrame:
@@ -714,8 +718,9 @@ class ModelStages:
             rows.append((name, float(np.mean(vals)), float(np.std(vals))))
         return self.spark.createDataFrame(rows, "model string, cv_rmse double, cv_std double")
 
-    def summary(self) -> DataFrame:
-        m = self.metrics()
+    def summary(self, forest_scored: DataFrame | None = None, params: config.ForestParams | None = None) -> DataFrame:
+        """Errors and cross-validated errors per model; the kept forest's unless another is given."""
+        m = self.metrics(forest_scored)
         wide = m.groupBy("model").agg(
             *[
                 F.max(F.when(F.col("split") == s, F.col(c))).alias(f"{s}_{c}")
@@ -723,7 +728,7 @@ class ModelStages:
                 for c in ("mae", "rmse", "r2")
             ]
         )
-        return wide.join(self.cv_table(), "model").select(
+        return wide.join(self.cv_table(params), "model").select(
             "model", "train_mae", "train_rmse", "train_r2", "test_mae", "test_rmse", "test_r2", "cv_rmse", "cv_std",
             F.when(F.col("model") == "linear", 0).otherwise(1).alias("_o"),
         ).orderBy("_o").drop("_o")
@@ -758,9 +763,7 @@ def forest_demand_model(spark: SparkSession, root: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     ms = ModelStages(spark, root)
-    lin = models.regression_metrics(ms.linear_scored).withColumn("model", F.lit("linear"))
-    fst = models.regression_metrics(ms.forest_scored).withColumn("model", F.lit("forest"))
-    return lin.unionByName(fst).select("model", "split", "mae", "rmse", "r2")
+    return ms.metrics(ms.forest_scored)
 
 
 def cross_validated_rmse(spark: SparkSession, root: str) -> DataFrame:
@@ -789,7 +792,9 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    s = ModelStages(spark, root).summary()
+    """The figures of ``regression_metrics`` and ``cross_validated_rmse`` side by side."""
+    ms = ModelStages(spark, root)
+    s = ms.summary(ms.forest_scored, config.PRIMARY_FOREST)
     lin_test = s.filter(F.col("model") == "linear").select("test_rmse").scalar()
     return s.select(
         "*",
