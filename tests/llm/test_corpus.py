@@ -194,9 +194,9 @@ def test_nearest_examples_equal_all_cosines(spark):
     index = fit_nearest_examples(table(spark, texts), labels)
     dense = np.zeros((len(index.names), len(index.terms)))
     for term in range(len(index.terms)):
-        for entry in range(index.of_term[term], index.of_term[term + 1]):
-            span = slice(index.start[entry], index.start[entry + 1])
-            dense[index.example[span], term] = index.weight[span]
+        span = slice(index.start[term], index.start[term + 1])
+        dense[index.example[span], term] = index.weight[span]
+    assert len(index.names) == 200 and dense.any(axis=1).all() and (dense**2).sum(axis=1) == pytest.approx(1)  # clean examples too, over all terms
     query, times = np.arange(len(index.terms)), np.arange(1, len(index.terms) + 1)
     near, similar = index.nearest(query, times)
     every = dense @ index._scaled(query, times)

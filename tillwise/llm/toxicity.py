@@ -1,19 +1,24 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over terms that mark
-one of the classes: whole words, and how words begin, since inflected forms
-share that. An inverted index holds the examples in blocks and knows the largest
-weight of each term in each block. Blocks whose bound can't reach the nearest
-examples found so far are never opened, and the result is still exact.
+Texts are compared by the cosine of their TF-IDF vectors over all terms: whole
+words, and how words begin, since inflected forms share that. Terms that tell
+the classes apart weigh more. Every example is compared with every text, and
+the result is exact: terms that many examples have are multiplied as a dense
+matrix, the others are added up from an inverted index. How far the votes of
+the nearest examples can be trusted is learned from the examples themselves,
+each judged by the others.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.samples import hashed_sample
@@ -22,12 +27,12 @@ from tillwise.sources.sinks import materialize
 
 #: Lengths in bytes of the beginnings of words that are terms.
 BEGINNINGS = (4, 5, 6, 7, 8)
-#: Examples in a block of the index.
+#: Texts that are compared with all examples at once.
 BLOCK = 64
-#: Least evidence that a term marks toxic text, as a likelihood ratio statistic.
+#: Evidence, as a likelihood ratio statistic, from which a term that tells the classes apart weighs more.
 EVIDENCE = 16.0
-#: Least share of toxic examples among those with the term; vaguer terms would make clean examples near.
-PURITY = 0.9
+#: Share of the examples from which a term is a column of the dense matrix.
+COMMON = 0.1
 _RESULT = "struct<score: double, examples: array<struct<id: string, similarity: double, label: int>>>"
 
 
@@ -49,84 +54,142 @@ def text_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class NearestExamples:
-    """Exact nearest neighbours by cosine in a block-max inverted index."""
+    """Exact nearest neighbours by cosine."""
 
-    def __init__(self, names: list[str], labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], terms: np.ndarray, weights: np.ndarray, neighbours: int = 15) -> None:
-        """``vectors`` has (places in ``terms``, counts) of each example; ``weights`` are the terms' inverse document frequencies."""
-        self.terms, self.weights, self.neighbours = terms, weights, neighbours
-        empty = np.array([not len(v[0]) for v in vectors], bool)
-        #: share of toxic examples among all, and among those without any of the terms
+    def __init__(self, names: list[str], labels: np.ndarray, sizes: np.ndarray, places: np.ndarray, counts: np.ndarray, terms: np.ndarray, weights: np.ndarray, neighbours: int = 15) -> None:
+        """``sizes`` are the numbers of terms of the examples, ``places`` those terms' places in ``terms`` and ``counts`` how often each stands there.
+
+        ``weights`` are the terms' weights, and last that of all other terms.
+        """
+        self.names, self.labels, self.terms, self.weights, self.neighbours = names, labels, terms, weights, neighbours
         self.rate = float(labels.mean()) if len(labels) else 0.5
-        self.rate_without = float((labels[empty].sum() + self.rate) / (empty.sum() + 1))
-        # examples with the same main term share blocks, which keeps the bounds tight
-        full = sorted(np.flatnonzero(~empty).tolist(), key=lambda i: (int(vectors[i][0][np.argmax(self._scaled(*vectors[i]))]), i))
-        self.names, self.labels = [names[i] for i in full], labels[full]
-        rows = [self._scaled(*vectors[i]) for i in full]
-        example = np.repeat(np.arange(len(full)), [len(r) for r in rows])
-        term = np.concatenate([vectors[i][0] for i in full]) if full else np.zeros(0, np.int64)
-        weight = np.concatenate(rows) if full else np.zeros(0)
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        # one entry for each block that has the term: where its postings start, and their largest weight
-        place, term = self.example // BLOCK, term[order]
-        first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (place[1:] != place[:-1])][: len(term)])
-        self.block, self.start = place[first], np.r_[first, len(term)]
-        self.most = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
-        self.of_term = np.searchsorted(term[first], np.arange(len(terms) + 1))
+        #: factor and shift of the log odds of the votes
+        self.odds = (1.0, 0.0)
+        # the examples with each term; the place after the last term stands for unknown ones and has none
+        order = np.argsort(places, kind="stable")
+        self.example = np.repeat(np.arange(len(names), dtype=np.int32), sizes)[order]
+        self.times, self.sizes = counts[order], np.bincount(places, minlength=len(terms) + 1).astype(np.int32)
+
+    def __getstate__(self) -> bytes:
+        """What the rest can be worked out from, packed, since every executor gets a copy."""
+        state = pickle.dumps({k: v for k, v in self.__dict__.items() if k not in ("start", "weight", "_common")}, 5)
+        return len(state).to_bytes(8) + pa.compress(state, "zstd", asbytes=True)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.__dict__.update(pickle.loads(pa.decompress(state[8:], int.from_bytes(state[:8]), "zstd")))
+
+    @cached_property
+    def start(self) -> np.ndarray:
+        """Where the examples with each term start in ``example``, and the end."""
+        return np.r_[0, np.cumsum(self.sizes, dtype=np.int64)]
+
+    @cached_property
+    def weight(self) -> np.ndarray:
+        """Part of each term in the vector of each example that has it."""
+        weight = (1 + np.log(self.times)) * np.repeat(self.weights, self.sizes)
+        return (weight / np.sqrt(np.bincount(self.example, weight**2, len(self.names)))[self.example]).astype(np.float32)
+
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        """Place of each term, for unknown ones that after the last."""
+        if not len(self.terms):
+            return np.zeros(len(terms), np.int64)
+        place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        return np.where(self.terms[place] == terms, place, len(self.terms))
 
     def _scaled(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.weights[places]
         return weights / np.sqrt((weights**2).sum())
 
-    def known(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and counts of those terms that the index knows."""
-        if not len(self.terms):
-            return np.zeros(0, np.int64), counts[:0]
-        place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        hit = self.terms[place] == terms
-        return place[hit], counts[hit]
+    @cached_property
+    def _common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Column of each term in the dense matrix, or -1, and the matrix."""
+        found = np.flatnonzero(np.diff(self.start) > COMMON * len(self.names))
+        column = np.full(len(self.terms) + 1, -1)
+        column[found] = np.arange(len(found))
+        matrix = np.zeros((len(found), len(self.names)), np.float32)
+        for row, place in zip(matrix, found, strict=True):
+            span = slice(self.start[place], self.start[place + 1])
+            row[self.example[span]] = self.weight[span]
+        return column, matrix
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each text, given as (places, counts), with each example."""
+        column, matrix = self._common
+        dense, rest = np.zeros((len(vectors), len(matrix)), np.float32), np.zeros((len(vectors), len(self.names)))
+        for i, (places, counts) in enumerate(vectors):
+            own, at = self._scaled(places, counts), column[places]
+            dense[i, at[at >= 0]] = own[at >= 0]
+            places, own = places[at < 0], own[at < 0]
+            sizes = self.start[places + 1] - self.start[places]
+            entries = np.arange(sizes.sum()) + np.repeat(self.start[places] - np.cumsum(sizes) + sizes, sizes)
+            rest[i] = np.bincount(self.example[entries], np.repeat(own, sizes) * self.weight[entries], len(self.names))
+        return rest + dense @ matrix
+
+    def _first(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.lexsort((near, -cosines[near]))[: self.neighbours]]
+        return near, cosines[near]
 
     def nearest(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the nearest examples that share a term, nearest first; ties go to the lower number."""
-        query = self._scaled(places, counts)
-        entries = np.concatenate([np.arange(self.of_term[p], self.of_term[p + 1]) for p in places])
-        own = np.repeat(query, self.of_term[places + 1] - self.of_term[places])
-        bounds = np.bincount(self.block[entries], own * self.most[entries], len(self.example) and self.example.max() // BLOCK + 1)
-        by_block = np.argsort(self.block[entries], kind="stable")
-        entries, own = entries[by_block], own[by_block]
-        cuts = np.searchsorted(self.block[entries], np.arange(len(bounds) + 1))
-        best, near = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == self.neighbours and bounds[block] < best[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for entry, weight in zip(entries[cuts[block] : cuts[block + 1]], own[cuts[block] : cuts[block + 1]], strict=True):
-                a, b = self.start[entry], self.start[entry + 1]
-                scores[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            found = np.flatnonzero(scores)
-            best, near = np.r_[best, scores[found]], np.r_[near, found + block * BLOCK]
-            order = np.lexsort((near, -best))[: self.neighbours]
-            best, near = best[order], near[order]
-        return near, best
-
-    def judge(self, terms: np.ndarray, counts: np.ndarray) -> dict:
-        places, counts = self.known(terms, counts)
-        if not len(places):
-            return {"score": self.rate_without, "examples": []}
-        near, similar = self.nearest(places, counts)
-        votes = self.labels[near]
-        score = ((similar * votes).sum() + 0.5 * self.rate) / (similar.sum() + 0.5)
-        return {"score": float(score), "examples": [{"id": self.names[i], "similarity": float(s), "label": int(v)} for i, s, v in zip(near, similar, votes, strict=True)]}
+        return self._first(self.cosines([(places, counts)])[0])
+
+    def _votes(self, near: np.ndarray, similar: np.ndarray) -> float:
+        return float(((similar * self.labels[near]).sum() + 0.5 * self.rate) / (similar.sum() + 0.5))
+
+    def votes_of_others(self, texts: pa.Array, numbers: np.ndarray) -> np.ndarray:
+        """Share of toxic votes for texts that are examples themselves, without their own vote."""
+        votes = []
+        for block in batched(zip(text_terms(texts), numbers, strict=True), BLOCK):
+            cosines = self.cosines([(self.places(t), n) for (t, n), _ in block])
+            for row, (_, number) in zip(cosines, block, strict=True):
+                row[number] = 0
+                votes.append(self._votes(*self._first(row)))
+        return np.array(votes, float)
+
+    def judge(self, texts: pa.Array) -> Iterator[dict]:
+        factor, shift = self.odds
+        for block in batched(text_terms(texts), BLOCK):
+            for row in self.cosines([(self.places(t), n) for t, n in block]) if self.names else np.zeros((len(block), 0)):
+                near, similar = self._first(row)
+                score = self.rate
+                if len(near) and 0 < self.rate < 1:
+                    score = float(1 / (1 + np.exp(-factor * _log_odds(self._votes(near, similar)) - shift)))
+                yield {"score": score, "examples": [{"id": self.names[i], "similarity": s, "label": int(self.labels[i])} for i, s in zip(near.tolist(), similar.tolist(), strict=True)]}
 
     def score(self, text: str | Column) -> Column:
         """Struct of a score from 0 to 1 and the examples behind it.
 
         Neighbours vote with their cosine as weight, and the share of toxic
-        examples has half a vote. A text without any term of the index, null
-        and empty ones too, gets the share of toxic examples among such texts.
+        examples has half a vote. The score is the chance that a text with such
+        votes is toxic if both classes are equally common. A text that shares
+        no term with any example, null and empty ones too, gets the share of
+        toxic examples.
         """
         kind = pa.struct([("score", pa.float64()), ("examples", pa.list_(pa.struct([("id", pa.string()), ("similarity", pa.float64()), ("label", pa.int32())])))])
-        return F.arrow_udf(lambda texts: pa.array([self.judge(*t) for t in text_terms(texts)], kind), _RESULT)(text)
+        index = SparkSession.active().sparkContext.broadcast(self)
+        return F.arrow_udf(lambda texts: pa.array(index.value.judge(texts), kind), _RESULT)(text)
+
+
+def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
+    return np.log(share / (1 - share))
+
+
+def fit_odds(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Factor and shift of the votes' log odds that make them chances, both classes weighing the same."""
+    rows = np.c_[_log_odds(votes), np.ones(len(votes))]
+    weight = np.where(labels > 0, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+    start = np.array([1.0, 0.0])
+    found = start.copy()
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-rows @ found))
+        slope = rows.T @ (weight * (labels - chance)) - (found - start)
+        step = np.linalg.solve((rows * (weight * chance * (1 - chance))[:, None]).T @ rows + np.eye(2), slope)
+        found += step / max(1.0, float(np.abs(step).max()))
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(found[0]), float(found[1])
 
 
 def fit_nearest_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> NearestExamples:
@@ -143,23 +206,39 @@ def fit_nearest_examples(docs: DataFrame, labels: DataFrame, max_examples: int =
     texts = materialize(texts.withColumn("copy", least("text")).dropDuplicates(["copy"]), "toxicity-examples")
 
     toxic, n = texts.agg(F.sum("label"), F.count("*")).first()
-    toxic = toxic or 0
-    counts = texts.mapInArrow(_term_counts, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = toxic / max(1, n)
-    own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    ratio = 2 * (F.col("toxic") * F.log(own / share) + F.when(own < 1, F.col("clean") * F.log((1 - own) / (1 - share))).otherwise(0)) if 0 < share < 1 else F.lit(0.0)
-    terms = counts.where(F.col("toxic") > 0).where(own >= PURITY).where(ratio > EVIDENCE).toArrow().sort_by("term")
-    keys = terms["term"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    frequency = (terms["toxic"].to_numpy() + terms["clean"].to_numpy())[order]
-    empty = NearestExamples([], np.zeros(0), [], keys[order], np.log((1 + n) / frequency) + 1)
-
-    def vectors(column: pa.Array) -> pa.Array:
-        found = (empty.known(*t) for t in text_terms(column))
-        return pa.array([{"places": p.tolist(), "counts": c.tolist()} for p, c in found], pa.struct([("places", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]))
-
-    rows = texts.select(F.col("doc_id").cast("string").alias("id"), "label", F.arrow_udf(vectors, "struct<places: array<long>, counts: array<long>>")("text").alias("v")).orderBy("id").toArrow().to_pylist()
-    return NearestExamples([r["id"] for r in rows], np.array([r["label"] for r in rows], float), [(np.array(r["v"]["places"], np.int64), np.array(r["v"]["counts"], np.int64)) for r in rows], empty.terms, empty.weights)
+    share = (toxic or 0) / max(1, n)
+    counts = texts.mapInArrow(_term_counts, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
+    terms, toxic, clean = (counts[k].to_numpy() for k in ("term", "toxic", "clean"))
+    order = np.argsort(terms := terms.view(np.uint64))
+    terms, toxic, clean = terms[order], toxic[order], clean[order]
+    weights = np.r_[np.log((1 + n) / (toxic + clean)) + 1, np.log(1 + n) + 1]
+    if 0 < share < 1:
+        own = toxic / (toxic + clean)
+        evidence = 2 * (toxic * np.log(np.maximum(own, 1e-300) / share) + clean * np.log(np.maximum(1 - own, 1e-300) / (1 - share)))
+        weights[:-1] *= np.sqrt(np.maximum(1, evidence / EVIDENCE))
+    none = np.zeros(0, np.int64)
+    empty = texts.sparkSession.sparkContext.broadcast(NearestExamples([], none, none, none, none, terms, weights))
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(empty.value.places(t), c) for t, c in text_terms(batch["text"])]
+            first = pa.array(np.cumsum([0, *(len(p) for p, _ in found)], dtype=np.int32))
+            places = np.concatenate([none, *(p for p, _ in found)]).astype(np.int32)
+            times = np.concatenate([none, *(c for _, c in found)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["copy"], batch["id"], batch["label"], *(pa.ListArray.from_arrays(first, pa.array(x)) for x in (places, times))], ["copy", "id", "label", "places", "times"])
+
+    named = texts.select("copy", F.col("doc_id").cast("string").alias("id"), "label", "text")
+    rows = named.mapInArrow(vectors, "copy long, id string, label int, places array<int>, times array<int>").toArrow().sort_by("copy").combine_chunks()
+    empty.destroy()
+    sizes = rows["places"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    index = NearestExamples(rows["id"].to_pylist(), rows["label"].to_numpy().astype(float), sizes, *(rows[k].combine_chunks().flatten().to_numpy() for k in ("places", "times")), terms, weights)
+    if 0 < share < 1:
+        copies, shared = rows["copy"].to_numpy(), texts.sparkSession.sparkContext.broadcast(index)
+        votes = F.arrow_udf(lambda text, copy: pa.array(shared.value.votes_of_others(text, np.searchsorted(copies, copy.to_numpy()))), "double")
+        judged = texts.select("copy", "label", votes("text", "copy").alias("votes")).toArrow().sort_by("copy")
+        shared.destroy()
+        index.odds = fit_odds(judged["votes"].to_numpy(), judged["label"].to_numpy())
+    return index
 
 
 def _least_shingles(texts: pa.Array) -> np.ndarray:
