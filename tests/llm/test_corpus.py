@@ -225,3 +225,12 @@ def test_documents_are_kept_or_dropped_by_id_and_text(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in keep_documents(docs, chosen).collect()) == [(0, ""), (1, "a")]
     rest = drop_documents(docs, chosen)
     assert rest.columns == docs.columns and [r.text for r in rest.collect()] == ["b"]
+
+
+def test_frequent_lines_are_a_share_of_their_host_or_long(spark):
+    notice, passage = "read more news on our front page", " ".join(prose(900, 60))
+    small = [f"{notice}\n{' '.join(prose(k))}" for k in range(12)] + [f"{passage}\n{' '.join(prose(k))}" for k in range(20, 32)]
+    large = small + [" ".join(prose(k)) for k in range(1000, 1700)]
+    for docs, want in ((small, 7), (large, 0)):  # 12 texts are half of the small host and less than 2 % of the large one
+        got = {r.doc_id: r.n_frequent_words for r in line_rules(table(spark, docs)).collect()}
+        assert [got[k] for k in range(24)] == [want] * 12 + [60] * 12

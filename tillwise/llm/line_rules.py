@@ -2,8 +2,9 @@
 
 Lines are compared by a hash of their words, so spacing and the case of A-Z
 don't matter. For every host, the library counts in how many different
-documents a line stands; lines above the limit are boilerplate, and a document
-that is little else is rejected.
+documents a line stands. Lines in more than a share of the host's documents are
+boilerplate, and so are long passages that even a few repeat. A document that is
+little else is rejected.
 """
 
 from __future__ import annotations
@@ -23,15 +24,18 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _NO_BREAK = np.arange(256) != 10
 #: Words of a window that counts as repeated if found twice in a text.
 WINDOW = 8
+#: Words from which a line is too long to be the same by chance.
+LONG = 50
 
 
-def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = 100, min_left: float = 0.2, min_words: int = 20, max_repeated: int = 30) -> DataFrame:
+def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = 10, max_share: float = 0.02, min_left: float = 0.2, min_words: int = 20, max_repeated: int = 30) -> DataFrame:
     """Counts and a verdict for every row of ``docs``.
 
     Returns (doc_id, text_key, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, n_frequent_words, base_failed, kept). Words are separated
     by ASCII white space. ``n_frequent_words`` are words in lines that stand in
-    more than ``max_documents`` documents of the same host; equal texts count as one
+    more than ``max_documents`` documents of the same host and, if shorter than
+    LONG words, in more than ``max_share`` of them; equal texts count as one
     document, so copies alone make no line frequent. ``base_failed`` is true for under
     ``min_words`` words or over ``max_repeated`` percent of words in repeated
     windows. A document is kept if it passes these rules and at least
@@ -43,13 +47,15 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.xxhash64(host_col).alias("host"), F.col(text_col).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    rows = docs.mapInArrow(_measure, f"doc_id {kind}, text_key long, host long, {counts}, lines array<struct<line: bigint, words: int>>")
+    rows = docs.mapInArrow(_measure, f"doc_id {kind}, text_key long, host long, {counts}, lines array<struct<line: bigint, words: int, length: int>>")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "line-counts")
 
     lines = rows.select("row", "host", "text_key", F.inline("lines"))
     repeated = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).drop("n")
     # equal texts count once, which only matters for lines that many rows hold
-    frequent = lines.join(repeated, ["host", "line"]).select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).drop("n")
+    frequent = lines.join(repeated, ["host", "line"]).select("host", "line", "length", "text_key").distinct().groupBy("host", "line", "length").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
+    texts = rows.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    frequent = frequent.join(texts, "host").where((F.col("length") >= LONG) | (F.col("n") > max_share * F.col("texts"))).select("host", "line")
     frequent = materialize(frequent, "frequent-lines")
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_frequent_words"))
 
@@ -68,7 +74,7 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts: list[list[np.ndarray]] = [[] for _ in range(5)]
-        sizes, lines, words = [], [], []
+        sizes, lines, words, lengths = [], [], [], []
         exact = word_blocks(batch["text"], keep_case=True)
         folded = word_blocks(batch["text"])
         broken = word_blocks(batch["text"], _NO_BREAK, keep_case=True)
@@ -94,9 +100,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(np.bincount(owner[first], minlength=n))
             lines.append(keys[first][order].view(np.int64))
             words.append(total[order].astype(np.int32))
+            lengths.append((high_words - low_words)[first][order].astype(np.int32))
         if not sizes:
             continue
-        held = pa.StructArray.from_arrays([pa.array(np.concatenate(lines)), pa.array(np.concatenate(words))], ["line", "words"])
+        held = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (lines, words, lengths)], ["line", "words", "length"])
         held = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.concatenate(sizes))].astype(np.int32)), held)
         counts = [pa.array(np.concatenate(p).astype(np.int64)) for p in parts]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["host"], *counts, held], ["doc_id", "text_key", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
