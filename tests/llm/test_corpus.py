@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwise.llm import curve_packing, licenses, main_text, queries, tokens
+from tillwise.llm import near_duplicates as near_duplicates_module
 from tillwise.llm.class_model import class_model_scores
 from tillwise.llm.components import connected_components
 from tillwise.llm.decontamination import benchmark_overlap
@@ -234,3 +235,16 @@ def test_frequent_lines_are_a_share_of_their_host_or_long(spark):
     for docs, want in ((small, 7), (large, 0)):  # 12 texts are half of the small host and less than 2 % of the large one
         got = {r.doc_id: r.n_frequent_words for r in line_rules(table(spark, docs)).collect()}
         assert [got[k] for k in range(24)] == [want] * 12 + [60] * 12
+
+
+def test_copies_in_many_partitions_are_compared_once(spark, monkeypatch):
+    compared, linked = [], near_duplicates_module._linked
+
+    def counted(rows, alike):
+        compared.append(rows.groupBy("grp", "node").count().agg(F.max("count")).first()[0])
+        return linked(rows, alike)
+
+    monkeypatch.setattr(near_duplicates_module, "_linked", counted)
+    page = prose(5, 100)
+    docs = table(spark, [" ".join([*page, f"v{k % 3}"]) for k in range(48)]).repartition(8)
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0} and compared == [1, 1]

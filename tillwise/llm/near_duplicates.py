@@ -180,12 +180,12 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, least: flo
                 if len(shingles) and (node := _node(shingles)) not in seen and maybe_in(table.value, np.array([node << 1], np.uint64))[0]:
                     nodes.append(node)
                     found.append(shingles.view(np.int64))
-                    if len(seen) < 1_000_000:  # repeats beyond are dropped below
+                    if len(seen) < 1_000_000:  # repeats beyond, and those of other partitions, are dropped below
                         seen.add(node)
             first = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(pa.array(first), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))], ["node", "payload"])
 
-    full = docs.select("text").mapInArrow(sets, "node long, payload array<long>")
+    full = docs.select("text").mapInArrow(sets, "node long, payload array<long>").dropDuplicates(["node"])
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
     wanted = clusters.join(sizes, "component").select("node", F.col("component").alias("grp"), "n")
     return materialize(_linked(full.join(wanted, "node"), alike), "links")
