@@ -248,3 +248,8 @@ def test_copies_in_many_partitions_are_compared_once(spark, monkeypatch):
     page = prose(5, 100)
     docs = table(spark, [" ".join([*page, f"v{k % 3}"]) for k in range(48)]).repartition(8)
     assert {r.component_id for r in near_duplicates(docs).collect()} == {0} and compared == [1, 1]
+
+
+def test_only_elements_that_end_are_left_out():
+    page = "<div>a<svg-icon name=x></svg-icon> b<svg width='1' /> c<svg><title>no</title></svg> d<button-group>e</button-group><select>no</select><button>f<p>g</div><textarea>no"
+    assert " ".join(node.text for node in main_text.page_tree(page) if node.text) == "a b c d e f g"

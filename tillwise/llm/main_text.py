@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from tillwise.llm.samples import hashed_sample
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|select|button|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+#: Ends of elements that are left out if they have one.
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("noscript", "template", "select", "button", "svg")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr input link meta".split())
@@ -64,6 +66,7 @@ def page_tree(page: str) -> list[Node]:
     """Nodes in page order; the first is the page itself and parents come before children."""
     nodes, open_tags, parts = [Node(-1, "", 0)], [("", 0)], []
     linked = in_link = at = 0
+    endless: set[str] = set()  # elements of _ENDS without an end in the rest of the page
 
     def flush() -> None:
         nonlocal linked
@@ -82,7 +85,7 @@ def page_tree(page: str) -> list[Node]:
         in_link -= sum(t == "a" for t, _ in open_tags[k:])
         del open_tags[k:]
 
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             parts.append(page[at : token.start()])
             linked += (token.start() - at) * (in_link > 0)
@@ -90,6 +93,14 @@ def page_tree(page: str) -> list[Node]:
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        if tag in _ENDS and not token["end"]:
+            if tag == "svg" and token["attributes"].endswith("/"):
+                continue
+            if tag not in endless:
+                if end := _ENDS[tag].search(page, at):
+                    at = end.end()
+                    continue
+                endless.add(tag)
         if tag in _VOID:
             if tag in ("br", "hr"):
                 parts.append(" ")
