@@ -253,3 +253,9 @@ def test_copies_in_many_partitions_are_compared_once(spark, monkeypatch):
 def test_only_elements_that_end_are_left_out():
     page = "<div>a<svg-icon name=x></svg-icon> b<svg width='1' /> c<svg><title>no</title></svg> d<button-group>e</button-group><select>no</select><button>f<p>g</div><textarea>no"
     assert " ".join(node.text for node in main_text.page_tree(page) if node.text) == "a b c d e f g"
+
+
+def test_siblings_count_to_the_last():
+    nodes = main_text.page_tree("<div>" + "<h2>x</h2>" * 50 + "<p>y</p>" * 150 + "</div>")
+    shares = {node.tag: row[11] for node, row in zip(nodes, main_text.node_features(nodes), strict=True) if not node.text}
+    assert (shares["h2"], shares["p"]) == (0.25, 0.75)

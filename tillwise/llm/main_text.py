@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -147,6 +148,12 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         if node.parent >= 0:
             for total in (size, links, marks, prose):
                 total[node.parent] += total[i]
+    same = [1.0] * n  # share of siblings with the same tag
+    for node in nodes:
+        tags = [nodes[k].tag for k in node.children]
+        times = Counter(tags)
+        for k, tag in zip(node.children, tags, strict=True):
+            same[k] = times[tag] / len(tags)
     above = [(0, 0)] * n
     rows = []
     for i, node in enumerate(nodes):
@@ -155,9 +162,8 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         if i:
             above[i] = aside, article = aside + parent.aside, article + parent.article
         siblings = parent.children or [0]
-        same = sum(nodes[k].tag == node.tag for k in siblings[:50]) / min(50, len(siblings))
         length = size[i] or 1
-        rows.append((np.log1p(size[i]), links[i] / length, 100 * marks[i] / length, node.depth, node.aside, min(aside, 3), node.article, min(article, 3), _KINDS.get(node.tag, 0), min(len(siblings), 50), size[i] / (size[node.parent] or 1) if i else 1.0, same, i / n, prose[i] / length))
+        rows.append((np.log1p(size[i]), links[i] / length, 100 * marks[i] / length, node.depth, node.aside, min(aside, 3), node.article, min(article, 3), _KINDS.get(node.tag, 0), min(len(siblings), 50), size[i] / (size[node.parent] or 1) if i else 1.0, same[i], i / n, prose[i] / length))
     return np.array(rows, float)
 
 
