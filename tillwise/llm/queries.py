@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.class_model import class_model_scores
+from tillwise.llm.collocations import collocations
 from tillwise.llm.curve_packing import pack_along_curve
 from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.licenses import license_notices
@@ -15,8 +16,10 @@ from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.positive_unlabelled import fit_quality
 from tillwise.llm.samples import remainder
 from tillwise.llm.sequence_files import read_sequences, write_sequences
+from tillwise.llm.shared_search import search
 from tillwise.llm.tokens import read_tokenizer
 from tillwise.llm.toxicity import fit_nearest_examples
+from tillwise.llm.word_trie import text_of_ids, token_ids
 from tillwise.sources.sinks import scratch_path
 
 #: Documents scored at least this for quality are kept; those scored at least this for toxicity are not.
@@ -115,3 +118,25 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages")
     found = pages.select("page_id", "url", main_text(fit_main_text(pages), "html").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text that they decode to."""
+    tokenizer = read_tokenizer()
+    encoded = _table(spark, root, "documents").select("doc_id", token_ids("text", tokenizer).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(text_of_ids("ids", tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), best=10)
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, with the counts behind their scores."""
+    return collocations(_table(spark, root, "documents"), min_count=100, max_words=5, best=2000)

@@ -9,6 +9,7 @@ together from those of its pieces.
 from __future__ import annotations
 
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -32,18 +33,26 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 @functools.lru_cache(maxsize=1)
-def text_encoder(definition: str) -> TextEncoder:
+def text_encoder(definition: str, ordinary_specials: bool = False) -> TextEncoder:
     """The encoder of this process; it keeps what it has met from task to task."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, ordinary_specials)
 
 
 class TextEncoder:
-    """Encodes texts exactly as ``Tokenizer.encode`` does without special tokens, whose strings are ordinary text."""
+    """Encodes texts exactly as ``Tokenizer.encode`` does with ``add_special_tokens=False``.
 
-    def __init__(self, definition: str) -> None:
+    The string of a special token in a text becomes that token, unless
+    ``ordinary_specials`` says that it is text like any other.
+    """
+
+    def __init__(self, definition: str, ordinary_specials: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = ordinary_specials
+        #: strings that are cut out of a text before anything else
+        self.added = [x["content"] for x in json.loads(definition)["added_tokens"] if not (ordinary_specials and x["special"])]
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.uint16 if size <= 1 << 16 else np.uint32
         #: whether a token starts with a space, which byte-level vocabularies write as this letter
@@ -68,8 +77,8 @@ class TextEncoder:
             i = j
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if _has_wide_space(data):
-            parts = [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast([data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:], strict=False)], add_special_tokens=False)]
+        if _has_wide_space(data) or self._has_added(data):
+            parts = self._whole_texts([data[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:], strict=False)])
             return np.concatenate(parts), np.r_[0, np.cumsum([len(x) for x in parts])]
         cuts = _pieces(data, offsets)
         keys, sample, place = np.unique(_piece_keys(data, cuts), return_index=True, return_inverse=True)
@@ -88,6 +97,13 @@ class TextEncoder:
             self._forget()
         return ids, np.r_[0, ends][np.searchsorted(cuts, offsets)]
 
+    def _has_added(self, data: np.ndarray) -> bool:
+        raw = data.tobytes() if self.added else b""
+        return any(x.encode() in raw for x in self.added)
+
+    def _whole_texts(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, data: np.ndarray, cuts: np.ndarray, keys: np.ndarray, sample: np.ndarray) -> None:
         starts, ends = cuts[sample], cuts[sample + 1]
         joined = (data[starts] == 32) & (ends - starts > 1)
@@ -98,14 +114,18 @@ class TextEncoder:
         n = int(joined.sum())
         # words after a space can share a text: a space starts each of them and nothing else
         texts = [b"".join(pieces[k : min(n, k + 500)]).decode() for k in range(0, n, 500)] + [x.decode() for x in pieces[n:]]
-        found = [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = self._whole_texts(texts)
         n_texts = len(texts) - (len(pieces) - n)
         words = np.concatenate(found[:n_texts]) if n_texts else np.zeros(0, self.dtype)
         starts = np.flatnonzero(self.spaced[words])
         count = np.r_[np.diff(np.r_[starts, len(words)]), np.array([len(x) for x in found[n_texts:]], np.int64)]
+        self._remember(keys[order], count, found)
+
+    def _remember(self, keys: np.ndarray, count: np.ndarray, ids: list[np.ndarray]) -> None:
+        """Keep the ids of new pieces; ``count`` says how many of ``ids``, taken together, each piece has."""
         first = len(self.ids) + np.r_[0, np.cumsum(count)[:-1]]
-        self.ids = np.concatenate([self.ids, *found])
-        keys = np.concatenate([self.keys, keys[order]])
+        self.ids = np.concatenate([self.ids, *ids])
+        keys = np.concatenate([self.keys, keys])
         by_key = np.argsort(keys, kind="stable")
         self.keys = keys[by_key]
         self.first = np.concatenate([self.first, first])[by_key]
