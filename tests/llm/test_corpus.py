@@ -198,10 +198,14 @@ def test_nearest_examples_equal_all_cosines(spark):
         span = slice(index.start[term], index.start[term + 1])
         dense[index.example[span], term] = index.weight[span]
     assert len(index.names) == 200 and dense.any(axis=1).all() and (dense**2).sum(axis=1) == pytest.approx(1)  # clean examples too, over all terms
-    query, times = np.arange(len(index.terms)), np.arange(1, len(index.terms) + 1)
-    near, similar = index.nearest(query, times)
-    every = dense @ index._scaled(query, times)
-    assert similar == pytest.approx(np.sort(every)[::-1][: len(near)]) and every[near] == pytest.approx(similar)
+    rnd = np.random.default_rng(3)
+    vectors = [(np.sort(rnd.choice(len(index.terms), 40, replace=False)), rnd.integers(1, 5, 40)) for _ in range(30)] + [(np.arange(len(index.terms)), np.arange(1, len(index.terms) + 1))]
+    without = rnd.integers(0, 200, len(vectors))
+    for (places, times), own, (near, similar) in zip(vectors, without, index.nearest(vectors, without), strict=True):
+        every = dense[:, places] @ index._scaled(places, times)
+        every[own] = 0
+        assert similar == pytest.approx(np.sort(every)[::-1][: len(near)], abs=1e-6) and every[near] == pytest.approx(similar, abs=1e-6)
+        assert len(near) == min(15, (every > 0).sum())
     scores = {r.doc_id: r.s for r in table(spark, ["fine words", "Snarkwit!", None, ""]).select("doc_id", index.score("text")["score"].alias("s")).collect()}
     assert scores[1] > 0.7 and max(scores[0], scores[2], scores[3]) < 0.3
 

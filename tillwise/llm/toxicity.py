@@ -1,12 +1,13 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over all terms: whole
-words, and how words begin, since inflected forms share that. Terms that tell
-the classes apart weigh more. Every example is compared with every text, and
-the result is exact: terms that many examples have are multiplied as a dense
-matrix, the others are added up from an inverted index. How far the votes of
-the nearest examples can be trusted is learned from the examples themselves,
-each judged by the others.
+Texts are compared by the cosine of their TF-IDF vectors over all terms, which
+are words without the endings of longer ones. Terms that tell the classes apart
+weigh more. An inverted index says which
+examples have a term. Terms that many have are kept apart, with their largest
+weight in each block of examples: a block is only looked at if its best example
+so far could still come among the nearest, so the result is exact. How far the
+votes of the nearest examples can be trusted is learned from the examples
+themselves, each judged by the others.
 """
 
 from __future__ import annotations
@@ -25,28 +26,25 @@ from tillwise.llm.samples import hashed_sample
 from tillwise.llm.words import ALPHANUMERIC, mix, run_hashes, word_blocks
 from tillwise.sources.sinks import materialize
 
-#: Lengths in bytes of the beginnings of words that are terms.
-BEGINNINGS = (4, 5, 6, 7, 8)
-#: Texts that are compared with all examples at once.
-BLOCK = 64
+#: Bytes of a word that count; inflected forms mostly share them.
+TERM_BYTES = 7
+#: Texts that are compared with the examples at once, and examples of a block.
+TEXTS, BLOCK = 64, 128
 #: Evidence, as a likelihood ratio statistic, from which a term that tells the classes apart weighs more.
 EVIDENCE = 16.0
-#: Share of the examples from which a term is a column of the dense matrix.
+#: Share of the examples from which a term is kept apart as common.
 COMMON = 0.1
+#: The index is put together in 2**6 parts by the first bits of terms.
+PART_BITS = 6
 _RESULT = "struct<score: double, examples: array<struct<id: string, similarity: double, label: int>>>"
 
 
 def text_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct terms of each text, as hashes, and how often each stands in it."""
     for _, block in word_blocks(texts, ALPHANUMERIC):
-        terms, owners = [block.hashes], [text := block.text_of_word()]
         folded = np.where((block.data >= 65) & (block.data <= 90), block.data + 32, block.data).astype(np.uint64)
-        for size in BEGINNINGS:
-            longer = block.ends - block.starts > size
-            starts = block.starts[longer]
-            terms.append(mix(run_hashes(mix(folded + np.uint64(1)), starts, starts + size) + np.uint64(size)))
-            owners.append(text[longer])
-        terms, owners = np.concatenate(terms), np.concatenate(owners)
+        ends = np.minimum(block.ends, block.starts + TERM_BYTES)
+        terms, owners = run_hashes(mix(folded + np.uint64(1)), block.starts, ends), block.text_of_word()
         order = np.argsort(owners, kind="stable")
         terms, cuts = terms[order], np.searchsorted(owners[order], np.arange(len(block) + 1))
         for a, b in zip(cuts, cuts[1:], strict=False):
@@ -56,38 +54,45 @@ def text_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class NearestExamples:
     """Exact nearest neighbours by cosine."""
 
-    def __init__(self, names: list[str], labels: np.ndarray, sizes: np.ndarray, places: np.ndarray, counts: np.ndarray, terms: np.ndarray, weights: np.ndarray, neighbours: int = 15) -> None:
-        """``sizes`` are the numbers of terms of the examples, ``places`` those terms' places in ``terms`` and ``counts`` how often each stands there.
-
-        ``weights`` are the terms' weights, and last that of all other terms.
-        """
-        self.names, self.labels, self.terms, self.weights, self.neighbours = names, labels, terms, weights, neighbours
+    def __init__(self, names: list[str], labels: np.ndarray, norms: np.ndarray, parts: list[bytes], neighbours: int = 15) -> None:
+        """``parts`` are packed by ``_packed_postings``, in the order of their terms."""
+        self.names, self.labels, self.norms, self.parts, self.neighbours = names, labels, norms, parts, neighbours
         self.rate = float(labels.mean()) if len(labels) else 0.5
         #: factor and shift of the log odds of the votes
         self.odds = (1.0, 0.0)
-        # the examples with each term; the place after the last term stands for unknown ones and has none
-        order = np.argsort(places, kind="stable")
-        self.example = np.repeat(np.arange(len(names), dtype=np.int32), sizes)[order]
-        self.times, self.sizes = counts[order], np.bincount(places, minlength=len(terms) + 1).astype(np.int32)
 
-    def __getstate__(self) -> bytes:
-        """What the rest can be worked out from, packed, since every executor gets a copy."""
-        state = pickle.dumps({k: v for k, v in self.__dict__.items() if k not in ("start", "weight", "_common")}, 5)
-        return len(state).to_bytes(8) + pa.compress(state, "zstd", asbytes=True)
+    def __getstate__(self) -> dict:
+        """Only what the index is made from, since every executor gets a copy."""
+        return {k: self.__dict__[k] for k in ("names", "labels", "norms", "parts", "neighbours", "rate", "odds")}
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, ...]:
+        parts = [pickle.loads(pa.decompress(x[8:], int.from_bytes(x[:8]), "zstd")) for x in self.parts]
+        return tuple(np.concatenate([part[k] for part in parts]) if parts else np.zeros(0, np.int64) for k in range(5))
 
-    def __setstate__(self, state: bytes) -> None:
-        self.__dict__.update(pickle.loads(pa.decompress(state[8:], int.from_bytes(state[:8]), "zstd")))
+    @property
+    def terms(self) -> np.ndarray:
+        return self._index[0]
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """Weight of each term, and last that of all unknown ones."""
+        return np.r_[self._index[1], np.log(1 + len(self.names)) + 1]
 
     @cached_property
     def start(self) -> np.ndarray:
-        """Where the examples with each term start in ``example``, and the end."""
-        return np.r_[0, np.cumsum(self.sizes, dtype=np.int64)]
+        """Where the examples with each term start in ``example``, and the end; the place after the last term has none."""
+        return np.r_[0, np.cumsum(np.r_[self._index[2], 0], dtype=np.int64)]
+
+    @property
+    def example(self) -> np.ndarray:
+        return self._index[3]
 
     @cached_property
     def weight(self) -> np.ndarray:
         """Part of each term in the vector of each example that has it."""
-        weight = (1 + np.log(self.times)) * np.repeat(self.weights, self.sizes)
-        return (weight / np.sqrt(np.bincount(self.example, weight**2, len(self.names)))[self.example]).astype(np.float32)
+        weight = (1 + np.log(self._index[4])) * np.repeat(self.weights, np.diff(self.start))
+        return (weight / self.norms[self.example]).astype(np.float32)
 
     def places(self, terms: np.ndarray) -> np.ndarray:
         """Place of each term, for unknown ones that after the last."""
@@ -101,39 +106,50 @@ class NearestExamples:
         return weights / np.sqrt((weights**2).sum())
 
     @cached_property
-    def _common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Column of each term in the dense matrix, or -1, and the matrix."""
+    def _common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of each common term, or -1; their weights in all examples; and the largest weight in each block of examples."""
         found = np.flatnonzero(np.diff(self.start) > COMMON * len(self.names))
-        column = np.full(len(self.terms) + 1, -1)
-        column[found] = np.arange(len(found))
-        matrix = np.zeros((len(found), len(self.names)), np.float32)
-        for row, place in zip(matrix, found, strict=True):
+        row = np.full(len(self.terms) + 1, -1)
+        row[found] = np.arange(len(found))
+        n_blocks = -(-len(self.names) // BLOCK)
+        matrix = np.zeros((len(found), n_blocks * BLOCK), np.float32)
+        for own, place in zip(matrix, found, strict=True):
             span = slice(self.start[place], self.start[place + 1])
-            row[self.example[span]] = self.weight[span]
-        return column, matrix
+            own[self.example[span]] = self.weight[span]
+        return row, matrix, matrix.reshape(len(found), n_blocks, BLOCK).max(axis=2)
 
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosine of each text, given as (places, counts), with each example."""
-        column, matrix = self._common
-        dense, rest = np.zeros((len(vectors), len(matrix)), np.float32), np.zeros((len(vectors), len(self.names)))
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], without: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers and cosines of the nearest examples that share a term with each text, nearest first.
+
+        Texts are given as (places, counts), and ``without`` may name an example
+        for each that doesn't count. Ties go to the lower number.
+        """
+        row, matrix, highest = self._common
+        n, width, example, weight = len(self.names), matrix.shape[1], self.example, self.weight
+        common, cosines = np.zeros((len(vectors), len(matrix)), np.float32), np.zeros((len(vectors), width), np.float32)
         for i, (places, counts) in enumerate(vectors):
-            own, at = self._scaled(places, counts), column[places]
-            dense[i, at[at >= 0]] = own[at >= 0]
+            own, at = self._scaled(places, counts), row[places]
+            common[i, at[at >= 0]] = own[at >= 0]
             places, own = places[at < 0], own[at < 0]
-            sizes = self.start[places + 1] - self.start[places]
-            entries = np.arange(sizes.sum()) + np.repeat(self.start[places] - np.cumsum(sizes) + sizes, sizes)
-            rest[i] = np.bincount(self.example[entries], np.repeat(own, sizes) * self.weight[entries], len(self.names))
-        return rest + dense @ matrix
-
-    def _first(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        least = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0
-        near = np.flatnonzero((cosines >= least) & (cosines > 0))
-        near = near[np.lexsort((near, -cosines[near]))[: self.neighbours]]
-        return near, cosines[near]
-
-    def nearest(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the nearest examples that share a term, nearest first; ties go to the lower number."""
-        return self._first(self.cosines([(places, counts)])[0])
+            first, last = self.start[places], self.start[places + 1]
+            spans = [slice(a, b) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            if spans:
+                weights = np.concatenate([weight[x] for x in spans])
+                weights *= np.repeat(own.astype(np.float32), last - first)
+                cosines[i] = np.bincount(np.concatenate([example[x] for x in spans]), weights, width)
+        if without is not None:
+            cosines[np.arange(len(vectors)), without] = -2
+        # common terms can only add to a cosine, so the last of the nearest has at least this
+        least = np.partition(cosines, -self.neighbours)[:, -self.neighbours] if n > self.neighbours else np.zeros(len(vectors))
+        reach = cosines.reshape(len(vectors), -1, BLOCK).max(axis=2) + common @ highest + 1e-5 >= least[:, None]
+        for k in range(reach.shape[1]):
+            texts, block = np.flatnonzero(reach[:, k]), slice(k * BLOCK, (k + 1) * BLOCK)
+            cosines[texts, block] += common[texts] @ matrix[:, block]
+        for own in cosines[:, :n]:
+            least = np.partition(own, -self.neighbours)[-self.neighbours] if n > self.neighbours else 0
+            near = np.flatnonzero((own >= least) & (own > 0))
+            near = near[np.lexsort((near, -own[near]))[: self.neighbours]]
+            yield near, own[near].astype(float)
 
     def _votes(self, near: np.ndarray, similar: np.ndarray) -> float:
         return float(((similar * self.labels[near]).sum() + 0.5 * self.rate) / (similar.sum() + 0.5))
@@ -141,18 +157,16 @@ class NearestExamples:
     def votes_of_others(self, texts: pa.Array, numbers: np.ndarray) -> np.ndarray:
         """Share of toxic votes for texts that are examples themselves, without their own vote."""
         votes = []
-        for block in batched(zip(text_terms(texts), numbers, strict=True), BLOCK):
-            cosines = self.cosines([(self.places(t), n) for (t, n), _ in block])
-            for row, (_, number) in zip(cosines, block, strict=True):
-                row[number] = 0
-                votes.append(self._votes(*self._first(row)))
+        for block in batched(zip(text_terms(texts), numbers, strict=True), TEXTS):
+            found = self.nearest([(self.places(t), n) for (t, n), _ in block], np.array([number for _, number in block]))
+            votes += [self._votes(near, similar) for near, similar in found]
         return np.array(votes, float)
 
     def judge(self, texts: pa.Array) -> Iterator[dict]:
         factor, shift = self.odds
-        for block in batched(text_terms(texts), BLOCK):
-            for row in self.cosines([(self.places(t), n) for t, n in block]) if self.names else np.zeros((len(block), 0)):
-                near, similar = self._first(row)
+        for block in batched(text_terms(texts), TEXTS):
+            nothing = np.zeros(0, np.int64), np.zeros(0)
+            for near, similar in self.nearest([(self.places(t), n) for t, n in block]) if self.names else [nothing] * len(block):
                 score = self.rate
                 if len(near) and 0 < self.rate < 1:
                     score = float(1 / (1 + np.exp(-factor * _log_odds(self._votes(near, similar)) - shift)))
@@ -195,68 +209,70 @@ def fit_odds(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit_nearest_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> NearestExamples:
     """Index about ``max_examples`` labelled documents.
 
-    Documents that share their smallest shingle are taken for copies and count
-    once. Null ids and labels are ignored; a document with both labels is toxic.
-    Without any labelled document every text scores 0.5.
+    Equal texts are one example, named by their smallest id. Null ids and labels
+    are ignored; a document or text with both labels is toxic. Without any
+    labelled document every text scores 0.5.
     """
     labels = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = hashed_sample(labels, max_examples, "doc_id")
-    least = F.arrow_udf(lambda texts: pa.array(_least_shingles(texts)), "long")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc_id")  # at most about max_examples rows
-    texts = materialize(texts.withColumn("copy", least("text")).dropDuplicates(["copy"]), "toxicity-examples")
-
-    toxic, n = texts.agg(F.sum("label"), F.count("*")).first()
-    share = (toxic or 0) / max(1, n)
-    counts = texts.mapInArrow(_term_counts, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
-    terms, toxic, clean = (counts[k].to_numpy() for k in ("term", "toxic", "clean"))
-    order = np.argsort(terms := terms.view(np.uint64))
-    terms, toxic, clean = terms[order], toxic[order], clean[order]
-    weights = np.r_[np.log((1 + n) / (toxic + clean)) + 1, np.log(1 + n) + 1]
-    if 0 < share < 1:
-        own = toxic / (toxic + clean)
-        evidence = 2 * (toxic * np.log(np.maximum(own, 1e-300) / share) + clean * np.log(np.maximum(1 - own, 1e-300) / (1 - share)))
-        weights[:-1] *= np.sqrt(np.maximum(1, evidence / EVIDENCE))
-    none = np.zeros(0, np.int64)
-    empty = texts.sparkSession.sparkContext.broadcast(NearestExamples([], none, none, none, none, terms, weights))
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = texts.groupBy(F.xxhash64("text").alias("key")).agg(F.min(F.struct("doc_id", "text")).alias("first"), F.max("label").alias("label"))
+    texts = materialize(texts.select("key", "first.*", "label"), "toxicity-examples")
+    context = texts.sparkSession.sparkContext
+
+    # examples of like length come together, since their terms weigh alike
+    found = texts.select("key", F.col("doc_id").cast("string").alias("id"), "label").orderBy(F.length("text"), "doc_id").toArrow()
+    toxic, keys = found["label"].to_numpy().astype(float), found["key"].to_numpy()
+    n, share = len(keys), float(toxic.mean()) if len(keys) else 0.0
+    by_key = np.argsort(keys)
+    shared_keys = context.broadcast((keys[by_key], by_key))
+
+    def numbers(own: pa.Array) -> np.ndarray:
+        keys, by_key = shared_keys.value
+        return by_key[np.searchsorted(keys, own.to_numpy())]
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(empty.value.places(t), c) for t, c in text_terms(batch["text"])]
-            first = pa.array(np.cumsum([0, *(len(p) for p, _ in found)], dtype=np.int32))
-            places = np.concatenate([none, *(p for p, _ in found)]).astype(np.int32)
-            times = np.concatenate([none, *(c for _, c in found)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["copy"], batch["id"], batch["label"], *(pa.ListArray.from_arrays(first, pa.array(x)) for x in (places, times))], ["copy", "id", "label", "places", "times"])
-
-    named = texts.select("copy", F.col("doc_id").cast("string").alias("id"), "label", "text")
-    rows = named.mapInArrow(vectors, "copy long, id string, label int, places array<int>, times array<int>").toArrow().sort_by("copy").combine_chunks()
-    empty.destroy()
-    sizes = rows["places"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-    index = NearestExamples(rows["id"].to_pylist(), rows["label"].to_numpy().astype(float), sizes, *(rows[k].combine_chunks().flatten().to_numpy() for k in ("places", "times")), terms, weights)
+            for (terms, times), number, label in zip(text_terms(batch["text"]), numbers(batch["key"]), batch["label"].to_numpy(), strict=True):
+                entry = int(number) << 32 | np.minimum(times, (1 << 31) - 1) << 1 | int(label)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(entry)], ["term", "entry"])
+
+    rows = texts.mapInArrow(postings, "term long, entry long").repartition(1 << PART_BITS, F.shiftrightunsigned("term", 64 - PART_BITS))
+    parts = rows.mapInArrow(lambda batches: _packed_postings(batches, n, share), "part int, packed binary, squares binary").toArrow().sort_by("part")
+    squares = np.zeros(n)
+    for own in parts["squares"]:
+        squares += np.frombuffer(own.as_buffer())
+    index = NearestExamples(found["id"].to_pylist(), toxic, np.sqrt(squares), parts["packed"].to_pylist())
     if 0 < share < 1:
-        copies, shared = rows["copy"].to_numpy(), texts.sparkSession.sparkContext.broadcast(index)
-        votes = F.arrow_udf(lambda text, copy: pa.array(shared.value.votes_of_others(text, np.searchsorted(copies, copy.to_numpy()))), "double")
-        judged = texts.select("copy", "label", votes("text", "copy").alias("votes")).toArrow().sort_by("copy")
+        shared = context.broadcast(index)
+        votes = F.arrow_udf(lambda text, key: pa.array(shared.value.votes_of_others(text, numbers(key))), "double")
+        judged = texts.select("label", votes("text", "key").alias("votes")).toArrow()
         shared.destroy()
-        index.odds = fit_odds(judged["votes"].to_numpy(), judged["label"].to_numpy())
+        index.odds = fit_odds(judged["votes"].to_numpy(), judged["label"].to_numpy().astype(float))
     return index
 
 
-def _least_shingles(texts: pa.Array) -> np.ndarray:
-    out = [np.zeros(0, np.uint64)]
-    for _, block in word_blocks(texts):
-        shingles, at = block.shingles(4)
-        first = np.searchsorted(at, block.first)
-        out.append(np.array([shingles[a:b].min() if a < b else run_hashes(block.hashes, np.array([c]), np.array([d]))[0] for a, b, c, d in zip(first, first[1:], block.first, block.first[1:], strict=False)], np.uint64))
-    return np.concatenate(out).view(np.int64)
-
-
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of a batch with each term, by label."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        found = [t for t, _ in text_terms(batch["text"])]
-        label = np.repeat(batch["label"].to_numpy(), [len(t) for t in found])
-        terms, place = np.unique(np.concatenate(found), return_inverse=True)
-        toxic = np.bincount(place, label, len(terms)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(toxic), pa.array(np.bincount(place, minlength=len(terms)) - toxic)], ["term", "toxic", "clean"])
+def _packed_postings(batches: Iterator[pa.RecordBatch], n: int, share: float) -> Iterator[pa.RecordBatch]:
+    """The index of the terms of a partition, by their first bits, and what they add to the squared norm of each example."""
+    rows = pa.Table.from_batches(batches, pa.schema([("term", pa.int64()), ("entry", pa.int64())]))
+    terms, entries = rows["term"].to_numpy().view(np.uint64), rows["entry"].to_numpy()
+    order = np.lexsort((entries, terms))
+    terms, first, having = np.unique(terms[order], return_index=True, return_counts=True)
+    if not len(terms):
+        return
+    entries = entries[order]
+    example, times = (entries >> 32).astype(np.int32), (entries >> 1 & (1 << 31) - 1).astype(np.int32)
+    weights = np.log((1 + n) / having) + 1
+    if 0 < share < 1:
+        own = np.add.reduceat(entries & 1, first) / having
+        evidence = 2 * having * (own * np.log(np.maximum(own, 1e-300) / share) + (1 - own) * np.log(np.maximum(1 - own, 1e-300) / (1 - share)))
+        weights *= np.sqrt(np.maximum(1, evidence / EVIDENCE))
+    squares = ((1 + np.log(times)) * np.repeat(weights, having)) ** 2
+    ends, part = np.r_[first, len(entries)], (terms >> np.uint64(64 - PART_BITS)).astype(np.int64)
+    small = np.uint16 if n <= 1 << 16 else np.int32
+    for k in np.unique(part).tolist():
+        a, b = np.searchsorted(part, [k, k + 1])
+        span = slice(ends[a], ends[b])
+        packed = pickle.dumps((terms[a:b], weights[a:b], having[a:b].astype(np.int32), example[span].astype(small), times[span]), 5)
+        packed = len(packed).to_bytes(8) + pa.compress(packed, "zstd", asbytes=True)
+        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([packed]), pa.array([np.bincount(example[span], squares[span], n).tobytes()])], ["part", "packed", "squares"])
