@@ -70,7 +70,7 @@ class Cleaned(NamedTuple):
 
 
 def latest_versions(raw: DataFrame, key: str = "transaction_id", version: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the row with the latest ``version``.
+    """One row per ``key``: the row with the latest ``version``, where null comes before all others.
 
     Exact repeats share key and version, so any of them may win. Every column
     is an aggregate of its own, so columns that a report doesn't use are
@@ -78,7 +78,8 @@ def latest_versions(raw: DataFrame, key: str = "transaction_id", version: str =
     candidate per key.
     """
     rest = [c for c in raw.columns if c != key]
-    return raw.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in rest]).select(*raw.columns)
+    order = F.coalesce(F.unix_micros(version), F.lit(-(1 << 63)))  # max_by leaves out rows without an order
+    return raw.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in rest]).select(*raw.columns)
 
 
 def _line_reason(df: DataFrame) -> Column:

@@ -21,19 +21,23 @@ from tillwise.operators import (
     backtest,
     baskets,
     cleaning,
+    cubes,
     expectations,
     features,
     models,
     pricing,
     quality,
     ranking,
+    readings,
     segments,
     settling,
+    spells,
     stats,
     stockouts,
     timeseries,
 )
 from tillwise.sources import materialize, read_raw
+from tillwise.sources.sinks import scratch_path
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -399,6 +403,43 @@ def best_conditions(spark: SparkSession, root: str) -> DataFrame:
     return backtest.best_conditions(st.breakdown, st.priced, by_cond)
 
 
+# ------------------------------------------------- visits, spells and periods
+
+
+def table_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of every table, so that bills and baskets belong to one party."""
+    from tillwise.plans import runs
+
+    return runs.visits_run(spark, root, scratch_path(spark, "visits"))
+
+
+def item_variety(spark: SparkSession, root: str) -> DataFrame:
+    """Different items that each outlet and the chain sold by month, answered from stored daily summaries."""
+    from tillwise.plans import runs
+
+    return runs.variety_run(spark, root, scratch_path(spark, "variety"))
+
+
+def recovered_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """What the outlet's latest earlier reading would win back of the lines without a temperature."""
+    return readings.recovered_temperatures(raw_lines(spark, root))
+
+
+def stockout_rain_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Whether rain and stock-outs go together: each stock-out spell with the rain spells that it overlaps."""
+    return spells.stockout_rain_spells(sheets(spark, root))
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by category, time slot and weather with all subtotals, to drill down from the chain's total."""
+    return cubes.revenue_cube(lines(spark, root))
+
+
+def trailing_item_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's daily units against its usual level in the four weeks before."""
+    return cubes.trailing_demand(lines(spark, root))
+
+
 # ----------------------------------------------------------------- quality
 
 
@@ -547,21 +588,18 @@ def revenue_as_known(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_table_build(spark: SparkSession, root: str) -> DataFrame:
     from tillwise.plans import runs
-    from tillwise.sources.sinks import scratch_path
 
     return runs.ingestion(spark, root, scratch_path(spark, "ingestion"))
 
 
 def price_recommendation_run(spark: SparkSession, root: str) -> DataFrame:
     from tillwise.plans import runs
-    from tillwise.sources.sinks import scratch_path
 
     return runs.pricing_run(spark, root, scratch_path(spark, "pricing"))
 
 
 def revenue_backtest_run(spark: SparkSession, root: str) -> DataFrame:
     from tillwise.plans import runs
-    from tillwise.sources.sinks import scratch_path
 
     return runs.backtest_run(spark, root, scratch_path(spark, "backtest"))
 
@@ -776,7 +814,6 @@ def learning_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_model_run(spark: SparkSession, root: str) -> DataFrame:
     from tillwise.plans import runs
-    from tillwise.sources.sinks import scratch_path
 
     return runs.modelling_run(spark, root, scratch_path(spark, "modelling"))
 

@@ -728,6 +728,68 @@ LEFT JOIN recs r ON r.item_name = q.item_name AND r.time_slot = q.time_slot AND
 """
 
 
+TABLE_VISITS = _with("valid") + """
+, timed AS (SELECT *, CAST(order_time[1:2] AS INTEGER) * 60 + CAST(order_time[4:5] AS INTEGER) AS minute FROM valid),
+parted AS (
+  SELECT *, CASE WHEN minute - lag(minute) OVER w < 60 THEN 0 ELSE 1 END AS starts
+  FROM timed WINDOW w AS (PARTITION BY outlet_id, sale_date, table_no ORDER BY minute, transaction_id)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY outlet_id, sale_date, table_no ORDER BY minute, transaction_id) AS visit FROM parted
+)
+SELECT outlet_id, sale_date, table_no, min(order_time) AS visit_start, max(order_time) AS visit_end, count(*) AS line_count,
+  count(DISTINCT item_name) AS item_count, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM numbered GROUP BY outlet_id, sale_date, table_no, visit
+"""
+RECOVERED_TEMPERATURES = _with("ol_typed", "valid") + f"""
+, wanted AS (
+  SELECT transaction_id, outlet_id, sale_date_p AS sale_date, order_time_p AS order_time, revenue FROM ol_typed
+  WHERE reason = 'bad_temperature' AND is_weekend_p IS NOT NULL AND is_vegetarian_p IS NOT NULL AND {_DOMAIN_OK}
+),
+moments AS (
+  SELECT w.*, r.temperature, r.transaction_id AS reading, r.sale_date + CAST(r.order_time AS TIME) AS read_at, w.sale_date + CAST(w.order_time AS TIME) AS moment
+  FROM wanted w LEFT JOIN valid r
+    ON r.outlet_id = w.outlet_id AND r.sale_date + CAST(r.order_time AS TIME) <= w.sale_date + CAST(w.order_time AS TIME)
+)
+SELECT transaction_id, outlet_id, sale_date, order_time, revenue, temperature, date_diff('minute', read_at, moment) AS reading_age
+FROM moments QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY read_at DESC, reading DESC) = 1
+"""
+STOCKOUT_RAIN_SPELLS = _with("sheets") + """
+, listed AS (
+  SELECT DISTINCT outlet_id, sale_date, trim(c) AS category
+  FROM (SELECT outlet_id, sale_date, unnest(string_split(out_of_stock_items, '|')) AS c FROM sheets WHERE outlet_id IS NOT NULL) x WHERE trim(c) <> ''
+),
+out_spells AS (
+  SELECT outlet_id, category, min(sale_date) AS a, max(sale_date) AS b
+  FROM (SELECT *, sale_date - CAST(row_number() OVER (PARTITION BY outlet_id, category ORDER BY sale_date) AS INTEGER) AS run FROM listed) x GROUP BY outlet_id, category, run
+),
+rain AS (
+  SELECT outlet_id, min(sale_date) AS a, max(sale_date) AS b
+  FROM (SELECT *, sale_date - CAST(row_number() OVER (PARTITION BY outlet_id ORDER BY sale_date) AS INTEGER) AS run
+        FROM sheets WHERE weather IN ('Light Drizzle', 'Heavy Rain')) x GROUP BY outlet_id, run
+)
+SELECT o.outlet_id, o.category, o.a AS stockout_start, o.b AS stockout_end, r.a AS rain_start, r.b AS rain_end,
+  CASE WHEN r.a IS NULL THEN 0 ELSE date_diff('day', greatest(o.a, r.a), least(o.b, r.b)) + 1 END AS shared_days
+FROM out_spells o LEFT JOIN rain r ON r.outlet_id = o.outlet_id AND r.a <= o.b AND o.a <= r.b
+"""
+REVENUE_CUBE = _with("valid") + """
+SELECT CASE WHEN grouping(category, time_slot, weather) = 7 THEN 'total' ELSE concat_ws('|', CASE WHEN grouping(category) = 0 THEN 'category' END,
+    CASE WHEN grouping(time_slot) = 0 THEN 'time_slot' END, CASE WHEN grouping(weather) = 0 THEN 'weather' END) END AS level,
+  category, time_slot, weather, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS BIGINT) AS revenue,
+  count(DISTINCT item_name) AS item_count
+FROM valid GROUP BY CUBE (category, time_slot, weather)
+"""
+TRAILING_ITEM_DEMAND = _with("daily_item") + """
+, prior AS (
+  SELECT a.item_name, a.sale_date, a.q, coalesce(sum(b.q), 0) AS prior_units, least(28, date_diff('day', DATE '2024-05-01', a.sale_date)) AS prior_days
+  FROM daily_item a LEFT JOIN daily_item b ON b.item_name = a.item_name AND b.sale_date BETWEEN a.sale_date - 28 AND a.sale_date - 1
+  WHERE a.item_name IS NOT NULL GROUP BY a.item_name, a.sale_date, a.q
+)
+SELECT item_name, sale_date, CAST(q AS BIGINT) AS units, CAST(prior_units AS BIGINT) AS prior_units, prior_days,
+  CASE WHEN prior_days > 0 THEN prior_units / prior_days END AS usual_units FROM prior
+"""
+
+
 def oracles() -> dict[str, str]:
     """Report name to DuckDB statement."""
     return {
@@ -788,5 +850,10 @@ def oracles() -> dict[str, str]:
         "missing_days": MISSING_DAYS,
         "day_sheet_reconciliation": DAY_SHEET_RECONCILIATION,
         "item_pair_co_occurrence": ITEM_PAIR_CO_OCCURRENCE,
+        "table_visits": TABLE_VISITS,
+        "recovered_temperatures": RECOVERED_TEMPERATURES,
+        "stockout_rain_spells": STOCKOUT_RAIN_SPELLS,
+        "revenue_cube": REVENUE_CUBE,
+        "trailing_item_demand": TRAILING_ITEM_DEMAND,
         "price_lookup_requests": PRICE_LOOKUP_REQUESTS,
     }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml import PipelineModel
 
-from tillwise.operators import backtest, cleaning, features, models, pricing, quality
+from tillwise.operators import backtest, baskets, cleaning, cubes, features, models, pricing, quality, visits
 from tillwise.plans import jobs
 from tillwise.sources import read_raw, write_table
 from tillwise.sources.sinks import materialize
@@ -62,6 +62,23 @@ def ingestion(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def visits_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write each valid line with its visit, the visits, and the item pairs with the number of visits that hold both."""
+    path = _write(visits.with_visits(jobs.lines(spark, root)), out, "lines_with_visits")
+    lines = spark.read.parquet(path)
+    _write(baskets.co_occurrence(lines, visits.VISIT), out, "visit_item_pairs")
+    return spark.read.parquet(_write(visits.table_visits(lines), out, "visits"))
+
+
+def variety_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write one summary of items per outlet and day, answer all periods from them, and write the errors of the answers."""
+    lines = materialize(jobs.lines(spark, root).select("outlet_id", "sale_date", "item_name"), "sold-items")
+    summaries = spark.read.parquet(_write(cubes.variety_summaries(lines), out, "daily_item_summaries"))
+    variety = spark.read.parquet(_write(cubes.item_variety(summaries), out, "item_variety"))
+    _write(cubes.variety_errors(variety, lines), out, "item_variety_errors")
+    return variety
+
+
 def pricing_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rank, measure elasticity, segment, and recommend a price for every item and condition.
 
