@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tillwise import config
-from tillwise.operators import models, ranking
+from tillwise.operators import forests, models, ranking
 from tillwise.plans import jobs
 
 
@@ -122,3 +122,38 @@ def test_summary_reports_the_given_forest(stages):
     plain = scored.filter("split = 'test'").select("residual").toPandas()["residual"]
     assert list(rows) == ["linear", "forest"]
     assert rows["forest"].test_rmse == pytest.approx(float(np.sqrt((plain**2).mean())))
+
+
+def test_saved_models_score_new_lines(spark, stages, tmp_path):
+    forest = models.fit_forest(stages.train, config.ForestParams(num_trees=3, max_depth=4))
+    models.SavedModels(stages.st.segments, stages.encoder, stages.linear, forest).save(str(tmp_path))
+    saved = models.SavedModels.load(spark, str(tmp_path))
+    some = stages.st.lines.filter("category > 'H'")  # the encoder must not number these anew
+    got = {r.transaction_id: (r.linear, r.forest) for r in saved.score(some).collect()}
+    want = models.score_forest(forest, stages.features).select("transaction_id", "prediction").join(models.score(stages.features, stages.linear.prediction()).select("transaction_id", F.col("prediction").alias("linear")), "transaction_id")
+    want = {r.transaction_id: (r.linear, r.prediction) for r in want.join(some.select("transaction_id"), "transaction_id").collect()}
+    assert got == want and len(got) > 100
+    unknown = some.limit(1).withColumn("category", F.lit("Sandwiches"))
+    assert saved.score(unknown).count() == 1
+
+
+def test_tree_takes_the_best_split():
+    rnd = np.random.default_rng(1)
+    bins, y = rnd.integers(0, 6, (3, 60)).astype(np.uint8), rnd.integers(1, 5, 60).astype(float)
+    weight = rnd.poisson(1.0, 60).astype(float)
+    errors = {}
+    for f in range(3):
+        for cut in range(5):
+            left = bins[f] <= cut
+            if min(weight[left].sum(), weight[~left].sum()) >= 3:
+                fit = np.where(left, *(np.average(y[x], weights=weight[x]) for x in (left, ~left)))
+                errors[f, cut] = ((weight * (y - fit) ** 2).sum(), fit)
+    want = min(errors.values(), key=lambda x: x[0])[1]
+    assert np.allclose(forests.grow_tree(bins, y, weight, 1, 3), want)
+    y.sort()
+    exact = forests.grow_tree(np.arange(60, dtype=np.uint8)[None], y, np.ones(60), 12, 1)
+    assert np.allclose(exact, y)
+
+
+def test_leading_feature_settles_ties_by_name():
+    assert models.leading_feature([("b", 0.5), ("a", 0.5), ("c", 0.1)]) == "a"

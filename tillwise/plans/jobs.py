@@ -8,6 +8,7 @@ to the driver; one-row aggregates enter other plans as scalar subqueries.
 
 from __future__ import annotations
 
+import warnings
 from functools import cached_property
 
 import numpy as np
@@ -24,6 +25,7 @@ from tillwise.operators import (
     cubes,
     expectations,
     features,
+    forests,
     models,
     pricing,
     quality,
@@ -619,7 +621,11 @@ class ModelStages:
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(features.feature_matrix(self.st.lines, self.st.segments), "features")
+        return materialize(features.feature_matrix(self.st.lines, self.st.segments, encoder=self.encoder), "features")
+
+    @cached_property
+    def encoder(self):
+        return features.category_encoder(self.st.lines.join(self.st.segments.select("item_name"), "item_name", "left_semi"))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -701,7 +707,18 @@ class ModelStages:
         by_fold = {r.fold: r.rmse for r in per}
         return [by_fold[k] for k in range(self.FOLDS)]
 
+    @cached_property
+    def fold_sizes(self) -> dict[int, int]:
+        sizes = {r.fold: r.n for r in self.folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return {k: sizes.get(k, 0) for k in range(self.FOLDS)}
+
     def cv_forest(self, params: config.ForestParams) -> list[float]:
+        total = sum(self.fold_sizes.values())
+        if total <= forests.MAX_ROWS:
+            fits = [(total - n, k) for k, n in self.fold_sizes.items()]
+            errors = forests.fold_errors(self.folds, fits, params)
+            return [errors[fit][1] for fit in fits]
+
         def fit_score(k, rest, held):
             return models.score_forest(models.fit_forest(rest, params, concurrent=self.FOLDS), held, keep=("transaction_id",))
 
@@ -709,18 +726,16 @@ class ModelStages:
 
     def learning_curve(self, params: config.ForestParams = config.PRIMARY_FOREST, steps: int = 10) -> DataFrame:
         """Forest train and validation RMSE at 10% … 100% of each fold's training rows."""
-        folds = self.folds
-        sizes = folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
-        fold_n = {r.fold: r.n for r in sizes}
+        folds, fold_n = self.folds, self.fold_sizes
         total = sum(fold_n.values())
 
         def train_rows(pct: int, k: int) -> int:
-            return max(1, ((total - fold_n.get(k, 0)) * pct) // 100)
+            return max(1, ((total - fold_n[k]) * pct) // 100)
 
         def one(task: tuple[int, int]) -> tuple[float, float]:
             pct, k = task
-            start = sum(fold_n.get(j, 0) for j in range(k))
-            pos = F.when(F.col("rank") <= start, F.col("rank")).otherwise(F.col("rank") - fold_n.get(k, 0))
+            start = sum(fold_n[j] for j in range(k))
+            pos = F.when(F.col("rank") <= start, F.col("rank")).otherwise(F.col("rank") - fold_n[k])
             held = F.col("fold") == k
             used = folds.filter(held | (pos <= train_rows(pct, k))).withColumn("side", F.when(held, "held").otherwise("train"))
             part = used.filter(~held).repartition(models.partitions_for(train_rows(pct, k)))
@@ -729,11 +744,15 @@ class ModelStages:
             rmse = {r.side: r.rmse for r in scored.collect()}
             return rmse["train"], rmse["held"]
 
-        # All fits share one pool, largest first; a small fit is one task, so as many run as there are cores.
+        # All fits are worked on together, largest first.
         sizes_pct = [step * 100 // steps for step in range(1, steps + 1)]
         tasks = [(pct, k) for pct in reversed(sizes_pct) for k in range(self.FOLDS)]
-        width = max(self.FOLDS, self.spark.sparkContext.defaultParallelism // models.partitions_for(total))
-        errors = dict(zip(tasks, models.run_concurrently(one, tasks, width)))
+        if total <= forests.MAX_ROWS:
+            found = forests.fold_errors(folds, [(train_rows(*task), task[1]) for task in tasks], params)
+            errors = {task: found[train_rows(*task), task[1]] for task in tasks}
+        else:
+            width = max(self.FOLDS, self.spark.sparkContext.defaultParallelism // models.partitions_for(total))
+            errors = dict(zip(tasks, models.run_concurrently(one, tasks, width)))
         rows = []
         for pct in sizes_pct:
             train, held = zip(*[errors[pct, k] for k in range(self.FOLDS)])
@@ -825,7 +844,10 @@ def forest_selection(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     ms = ModelStages(spark, root)
-    return models.importance_table(models.feature_importance(ms.kept_forest[0]), spark)
+    importances = models.feature_importance(ms.kept_forest[0])
+    if models.leading_feature(importances) == "base_price":
+        warnings.warn("base_price is the most important feature: the model may predict demand from price alone", stacklevel=2)
+    return models.importance_table(importances, spark)
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.ml import PipelineModel
-
 from tillwise.operators import backtest, baskets, cleaning, cubes, features, models, pricing, quality, visits
 from tillwise.plans import jobs
 from tillwise.sources import read_raw, write_table
@@ -131,27 +129,22 @@ def backtest_run(spark: SparkSession, root: str, out: str) -> DataFrame:
 def modelling_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Build features, split by date, fit and select the demand models, save and reload them.
 
-    Writes the feature table, the saved linear coefficients and forest
-    pipeline (with the feature order), the predictions with residuals of
-    both models and the per-model metrics. The saved models are reloaded and
-    must reproduce the predictions exactly.
+    Writes the feature table, both models with all that they need to score new
+    lines, the predictions with residuals and the per-model metrics. The saved
+    models are reloaded and must reproduce the predictions from raw features.
     """
     ms = jobs.ModelStages(spark, root)
     _write(ms.features, out, "features")
     _write(features.unsegmented_line_count(ms.st.lines, ms.st.segments), out, "unsegmented_lines")
     model_dir = os.path.join(out, "models")
-    ms.linear.save(os.path.join(model_dir, "linear"))
     forest, forest_scored = ms.kept_forest
-    forest.write().overwrite().save(os.path.join(model_dir, "forest"))
-    reloaded_linear = models.LinearModel.load(os.path.join(model_dir, "linear"))
-    reloaded_forest = PipelineModel.load(os.path.join(model_dir, "forest"))
-    again = models.score_forest(reloaded_forest, ms.features).select("transaction_id", F.col("prediction").alias("_again"))
-    drift = forest_scored.join(again, "transaction_id").filter(F.col("prediction") != F.col("_again")).count()
-    lin_drift = (
-        ms.features.select((reloaded_linear.prediction() - ms.linear.prediction()).alias("d")).filter(F.col("d") != 0).count()
-    )
-    if drift or lin_drift:
-        raise JobFailed(f"reloaded models do not reproduce predictions: forest {drift}, linear {lin_drift} rows")
+    models.SavedModels(ms.st.segments, ms.encoder, ms.linear, forest).save(model_dir)
+    again = models.SavedModels.load(spark, model_dir).score(ms.st.lines).withColumnRenamed("transaction_id", "_id")
+    both = forest_scored.select("transaction_id", "prediction").join(ms.linear_scored.select("transaction_id", F.col("prediction").alias("_linear")), "transaction_id")
+    both = both.join(again, F.col("transaction_id") == F.col("_id"), "full")
+    drift = both.filter(~(F.col("prediction").eqNullSafe(F.col("forest")) & F.col("_linear").eqNullSafe(F.col("linear")))).count()
+    if drift:
+        raise JobFailed(f"the saved models don't reproduce the predictions of {drift} lines")
     preds = ms.linear_scored.withColumn("model", F.lit("linear")).unionByName(forest_scored.withColumn("model", F.lit("forest")))
     _write(preds, out, "predictions")
     path = _write(ms.summary(), out, "model_results")
