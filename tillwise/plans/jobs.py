@@ -861,3 +861,10 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
         (F.col("train_rmse") / F.col("test_rmse")).alias("overfit_ratio"),
         (F.col("test_rmse") > F.col("train_rmse") * 1.5).alias("overfit_warning"),
     )
+
+
+def kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures of sales, segments, models and back-test in one row."""
+    from tillwise.plans import runs
+
+    return runs.evaluation_run(spark, root, scratch_path(spark, "evaluation"))

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import backtest, baskets, cleaning, cubes, features, models, pricing, quality, visits
+from tillwise import config
+from tillwise.operators import backtest, baskets, cleaning, cubes, features, kpis, models, pricing, quality, ranking, stats, visits
 from tillwise.plans import jobs
 from tillwise.sources import read_raw, write_table
 from tillwise.sources.sinks import materialize
@@ -149,3 +150,23 @@ def modelling_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     _write(preds, out, "predictions")
     path = _write(ms.summary(), out, "model_results")
     return spark.read.parquet(path)
+
+
+def evaluation_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Join the headline figures of all reports, and write them as one row (``kpis``) and as text (``kpi_report``)."""
+    ms = jobs.ModelStages(spark, root)
+    st = ms.st
+    row = kpis.kpi_row(
+        ms.features,
+        st.abc,
+        ranking.pareto_crossover(ranking.pareto_curve(st.abc)),
+        ms.summary(ms.forest_scored, config.PRIMARY_FOREST),
+        stats.select_pairs(materialize(stats.pairwise_correlation(jobs.daily_table(st.lines, jobs.sheets(spark, root))), "correlations")),
+        st.segments,
+        backtest.total_uplift(st.priced),
+        backtest.best_conditions(st.breakdown, st.priced, pricing.mean_price_change(st.recs, ["time_slot", "weather"])),
+    )
+    found = spark.read.parquet(_write(row, out, "kpis"))
+    report = spark.createDataFrame(kpis.kpi_lines(found.first().asDict()), "Metric string, Value string")
+    _write(report.coalesce(1), out, "kpi_report", fmt="csv")
+    return found
