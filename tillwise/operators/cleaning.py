@@ -152,6 +152,22 @@ def split_lines(resolved: DataFrame, raw_columns: Sequence[str]) -> Cleaned:
     return Cleaned(valid, quarantine)
 
 
+def settled_lines(raw: DataFrame) -> DataFrame:
+    """All lines in one table: typed values, ``rejected``, ``reason``, and for rejects the ``raw`` row.
+
+    Written by ``rejected`` it holds the valid lines and the quarantine after
+    one pass; ``stored_lines`` parts them again.
+    """
+    resolved = resolve_lines(raw)
+    bad = F.col("reason").isNotNull()
+    return resolved.select(*_typed_line_columns(), "reason", F.when(bad, F.struct(*raw.columns)).alias("raw"), bad.alias("rejected"))
+
+
+def stored_lines(settled: DataFrame) -> Cleaned:
+    """Valid lines and quarantine of a stored table from ``settled_lines``."""
+    return Cleaned(settled.filter(~F.col("rejected")).select(*LINE_COLUMNS), settled.filter("rejected").select("raw.*", "reason"))
+
+
 def valid_lines(raw: DataFrame) -> DataFrame:
     """The valid lines of ``clean_order_lines``."""
     return clean_order_lines(raw).valid

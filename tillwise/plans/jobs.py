@@ -65,15 +65,24 @@ def sheets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lines(spark, root)
+    """Valid lines, written with the rejected ones beside them."""
+    from tillwise.plans import runs
+
+    return runs.clean_lines_run(spark, root, scratch_path(spark, "cleaning")).valid
 
 
 def clean_menu_items(spark: SparkSession, root: str) -> DataFrame:
-    return menu(spark, root)
+    """Clean menu, written with its conflicting rows beside it."""
+    from tillwise.plans import runs
+
+    return runs.clean_menu_run(spark, root, scratch_path(spark, "cleaning"))
 
 
 def clean_outlet_days(spark: SparkSession, root: str) -> DataFrame:
-    return sheets(spark, root)
+    """Clean daily sheets, written with rejects and removed rows beside them."""
+    from tillwise.plans import runs
+
+    return runs.clean_sheets_run(spark, root, scratch_path(spark, "cleaning"))
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -368,7 +377,10 @@ def label_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def priced_test_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Stages(spark, root).priced
+    """Test-period lines at recommended prices, written with the number of lines without one beside them."""
+    from tillwise.plans import runs
+
+    return runs.priced_lines_run(Stages(spark, root), scratch_path(spark, "priced-lines"))
 
 
 def total_uplift(spark: SparkSession, root: str) -> DataFrame:
@@ -792,7 +804,10 @@ class ModelStages:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return ModelStages(spark, root).features
+    """The model's feature table, written with the number of lines without a segment beside it."""
+    from tillwise.plans import runs
+
+    return runs.features_run(ModelStages(spark, root), scratch_path(spark, "feature-matrix"))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:

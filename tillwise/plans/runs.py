@@ -30,27 +30,38 @@ def _write(df: DataFrame, out: str, name: str, **kw) -> str:
     return path
 
 
-def ingestion(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Clean the three inputs with quarantines, run checks, and write the daily table.
+def clean_lines_run(spark: SparkSession, root: str, out: str) -> cleaning.Cleaned:
+    """Write the valid lines and the rejected ones (``order_lines``, by ``rejected``) in one pass."""
+    settled = cleaning.settled_lines(read_raw(spark, root, "order_lines"))
+    path = _write(settled, out, "order_lines", partition_by=["rejected"])
+    return cleaning.stored_lines(spark.read.schema(settled.schema).parquet(path))
 
-    Writes ``clean_lines`` (partitioned by sale date), the three quarantines,
-    the removed sheet rows, the price-tier and line-identity check results,
-    the outlet-days found on one side only, and ``daily_table``.
-    """
-    raw = read_raw(spark, root, "order_lines")
-    lines = cleaning.split_lines(materialize(cleaning.resolve_lines(raw), "resolved-lines"), raw.columns)
+
+def clean_menu_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the clean menu and the rows of items whose rows conflict."""
     menu = cleaning.clean_menu_items(read_raw(spark, root, "menu_items"))
-    sheets = cleaning.clean_outlet_days(read_raw(spark, root, "outlet_days"))
-    clean_path = _write(lines.valid, out, "clean_lines", partition_by=["sale_date"])
-    _write(lines.quarantine, out, "lines_quarantine")
-    menu_path = _write(menu.valid, out, "menu")
     _write(menu.quarantine, out, "menu_quarantine")
-    sheet_path = _write(sheets.valid, out, "sheets")
+    return spark.read.parquet(_write(menu.valid, out, "menu"))
+
+
+def clean_sheets_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the clean daily sheets, the rejected rows and the number of removed rows of each kind."""
+    sheets = cleaning.clean_outlet_days(read_raw(spark, root, "outlet_days"))
     _write(sheets.quarantine, out, "sheet_quarantine")
     _write(cleaning.removed_sheet_counts(sheets.removed), out, "sheet_removed_counts")
-    valid = spark.read.parquet(clean_path)
-    m = spark.read.parquet(menu_path)
-    sh = spark.read.parquet(sheet_path)
+    return spark.read.parquet(_write(sheets.valid, out, "sheets"))
+
+
+def ingestion(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Clean the three inputs with quarantines, run checks, and write the daily table.
+
+    Writes the clean tables and their rejects, the removed sheet rows, the
+    price-tier and line-identity check results, the outlet-days found on one
+    side only, and ``daily_table``.
+    """
+    valid = clean_lines_run(spark, root, out).valid
+    m = clean_menu_run(spark, root, out)
+    sh = clean_sheets_run(spark, root, out)
     _write(quality.price_tier_violations(m), out, "price_tier_violations")
     _write(quality.revenue_mismatches(valid), out, "revenue_mismatches")
     recon = quality.day_sheet_reconciliation(valid, sh)
@@ -112,12 +123,23 @@ def pricing_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     )
 
 
+def priced_lines_run(st: jobs.Stages, out: str) -> DataFrame:
+    """Write the priced test lines and the number of lines without a recommendation."""
+    priced = st.spark.read.parquet(_write(st.priced, out, "priced_test_lines"))
+    _write(backtest.unmatched_count(priced), out, "unmatched_lines")
+    return priced
+
+
+def features_run(ms: jobs.ModelStages, out: str) -> DataFrame:
+    """Write the feature table and the number of valid lines whose item has no segment."""
+    _write(features.unsegmented_line_count(ms.st.lines, ms.st.segments), out, "unsegmented_lines")
+    return ms.spark.read.parquet(_write(ms.features, out, "features"))
+
+
 def backtest_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Price the test-period lines and write static versus dynamic revenue overall and by dimension."""
     st = jobs.Stages(spark, root)
-    priced_path = _write(st.priced, out, "priced_test_lines")
-    priced = spark.read.parquet(priced_path)
-    _write(backtest.unmatched_count(priced), out, "unmatched_lines")
+    priced = priced_lines_run(st, out)
     breakdown = backtest.uplift_by(priced, st.segments)
     total = backtest.total_uplift(priced).select(
         F.lit("total").alias("dimension"), F.lit("all").alias("label"), "line_count", "static_revenue",
@@ -135,8 +157,7 @@ def modelling_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     models are reloaded and must reproduce the predictions from raw features.
     """
     ms = jobs.ModelStages(spark, root)
-    _write(ms.features, out, "features")
-    _write(features.unsegmented_line_count(ms.st.lines, ms.st.segments), out, "unsegmented_lines")
+    features_run(ms, out)
     model_dir = os.path.join(out, "models")
     forest, forest_scored = ms.kept_forest
     models.SavedModels(ms.st.segments, ms.encoder, ms.linear, forest).save(model_dir)
