@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillwise.operators import cleaning
+from tillwise.operators import cleaning, quality
 from tillwise.plans import jobs, runs
 from tillwise.sources import read_raw, write_table
 
@@ -40,3 +40,19 @@ def test_lines_without_segment_or_price_are_counted(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "unsegmented_lines")).first()[0] == left_out
     priced = runs.priced_lines_run(ms.st, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "unmatched_lines")).first()[0] == priced.filter(~F.col("matched")).count()
+
+
+def test_validation_counts_what_each_check_finds(spark, tmp_path):
+    found = {r.check_name: (r.violations, r.passed) for r in runs.validation_run(spark, data_root(), str(tmp_path)).collect()}
+    assert len(found) == 17 and all(passed == (n == 0) for n, passed in found.values())
+    for name in ("duplicate_transaction_ids", "missing_days", "orphan_items"):
+        rows = getattr(jobs, name)(spark, data_root())
+        assert found[name][0] == rows.count() == spark.read.parquet(str(tmp_path / "violations" / name)).count()
+    assert found["first_date"] == found["last_date"] == found["unknown_outlets"] == (0, True)
+    assert found["blank_values"][0] == jobs.blank_value_counts(spark, data_root()).agg(F.sum("blank_count")).first()[0]
+
+
+def test_profile_differences_name_both_values(spark):
+    profile = spark.createDataFrame([(91, None)], "day_count long, first_date date")
+    got = quality.check_profile(profile, {"day_count": 92, "first_date": "2024-05-01"}).collect()
+    assert [tuple(r) for r in got] == [("day_count", "91", "92"), ("first_date", None, "2024-05-01")]

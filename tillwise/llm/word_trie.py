@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillwise.llm.tokens import TextEncoder
 
 #: Pairs of tokens whose meeting a process remembers.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 250_000
 #: More than the code of any letter in which byte-level vocabularies are written.
 LETTERS = 512
 

@@ -237,3 +237,15 @@ def missing_days(lines: DataFrame, by: str = "outlet_id", date: str = "sale_date
     calendar = span.select(by, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias(date))
     inner = calendar.join(span, by).filter((F.col(date) > F.col("_lo")) & (F.col(date) < F.col("_hi"))).select(by, date)
     return inner.join(days, [by, date], "left_anti").withColumnRenamed(date, "missing_date")
+
+
+def unknown_outlets(lines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Outlets on valid lines that the outlet table lacks."""
+    return lines.select("outlet_id").filter(F.col("outlet_id").isNotNull()).distinct().join(outlets.select("outlet_id"), "outlet_id", "left_anti")
+
+
+def incomplete_sheets(outlets: DataFrame, sheets: DataFrame, days: int) -> DataFrame:
+    """Outlets that don't have exactly ``days`` daily sheets, with their number."""
+    counts = sheets.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("_days"))
+    found = outlets.select("outlet_id").join(counts, "outlet_id", "left").select("outlet_id", F.coalesce("_days", F.lit(0)).alias("sheet_days"))
+    return found.filter(F.col("sheet_days") != days)

@@ -883,3 +883,10 @@ def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     from tillwise.plans import runs
 
     return runs.evaluation_run(spark, root, scratch_path(spark, "evaluation"))
+
+
+def input_validation_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every check of the delivered tables at once, before anything is priced."""
+    from tillwise.plans import runs
+
+    return runs.validation_run(spark, root, scratch_path(spark, "validation"))

@@ -191,3 +191,46 @@ def evaluation_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     report = spark.createDataFrame(kpis.kpi_lines(found.first().asDict()), "Metric string, Value string")
     _write(report.coalesce(1), out, "kpi_report", fmt="csv")
     return found
+
+
+#: What the delivered tables are declared to cover.
+DECLARED_PROFILE = {"first_date": config.PERIOD_START, "last_date": config.PERIOD_END, "day_count": 92}
+DECLARED_CATEGORIES = 24
+
+
+def validation_run(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Run all checks of the delivered tables at once: one row per check with its number of violations.
+
+    The offending rows of each check that fails are written to
+    ``violations/<check>``; a failed check never stops the others.
+    """
+    raw, outlets = read_raw(spark, root, "order_lines"), read_raw(spark, root, "outlets")
+    lines, menu, sheets = clean_lines_run(spark, root, out).valid, clean_menu_run(spark, root, out), clean_sheets_run(spark, root, out)
+    checks = {
+        "duplicate_transaction_ids": quality.duplicate_ids(raw),
+        "domain_violations": quality.domain_violations(raw),
+        "revenue_mismatches": quality.revenue_mismatches(lines),
+        "price_tier_violations": quality.price_tier_violations(menu),
+        "orphan_items": quality.orphan_items(lines, menu),
+        "attribute_mismatches": quality.attribute_mismatches(lines, menu),
+        "slot_availability_violations": quality.slot_availability_violations(lines, menu),
+        "item_attribute_conflicts": quality.item_attribute_conflicts(lines),
+        "missing_days": quality.missing_days(lines),
+        "day_sheet_reconciliation": quality.day_sheet_reconciliation(lines, sheets),
+        "unknown_outlets": quality.unknown_outlets(lines, outlets),
+        "sheet_days": quality.incomplete_sheets(outlets, sheets, DECLARED_PROFILE["day_count"]),
+    }
+    profile = materialize(quality.check_profile(quality.line_profile(lines), DECLARED_PROFILE), "profile-differences")
+    checks |= {name: profile.filter(F.col("metric") == name) for name in DECLARED_PROFILE}
+    categories = menu.agg(F.count_distinct("category").alias("menu_categories"))
+    checks["menu_categories"] = quality.check_profile(categories, {"menu_categories": DECLARED_CATEGORIES})
+
+    def write_and_count(check: str) -> tuple[str, int]:
+        rows = spark.read.parquet(_write(checks[check], out, f"violations/{check}"))
+        return check, rows.count()
+
+    found = models.run_concurrently(write_and_count, list(checks), 4)
+    blanks = spark.read.parquet(_write(quality.blank_value_counts(raw).filter("blank_count > 0"), out, "violations/blank_values"))
+    found.append(("blank_values", blanks.agg(F.coalesce(F.sum("blank_count"), F.lit(0))).first()[0]))
+    report = spark.createDataFrame(found, "check_name string, violations long").withColumn("passed", F.col("violations") == 0)
+    return spark.read.parquet(_write(report.coalesce(1), out, "validation"))
