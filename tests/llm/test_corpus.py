@@ -176,6 +176,32 @@ def test_licenses_with_and_without_errors():
     assert licenses.NoticeSearch().find(b"") == {"n_words": 0, "phrases": [], "notices": []}
 
 
+@pytest.mark.parametrize(
+    ("text", "want"),
+    [
+        ("licensed under the MPL license", {"mpl"}),
+        ("released under the MS license", set()),
+        ("licensed under the Apache License, Version 1.1", {"apache-1.1"}),
+        ("Licenced under the Apache Licence, Version 2.0!", {"apache-2"}),
+        ("licensed under the GNU General Public License version 1", {"gpl-1"}),
+        ("licensed under the GNU Generel Public License version 2", {"gpl-2"}),
+        ("licenced under the GNU General Public Licence version 2", {"gpl-2"}),
+        ("licensed under the GNU Lesser General Public License", {"lgpl"}),
+        ("licensed under CC BY-ND 4.0", {"cc-by-nd"}),
+        ("relased under the MIT lisense", {"mit"}),
+    ],
+)
+def test_names_of_licenses_allow_no_error(text, want):
+    assert {n["label"] for n in licenses.NoticeSearch().find(text.encode())["notices"]} == want
+
+
+def test_every_notice_of_a_long_text_is_found():
+    notice = b"Released under the MIT licence. Apache License, Version 2. "
+    found = licenses.NoticeSearch().find(notice * 5000)
+    assert [n["first_word"] for n in found["notices"]] == list(range(0, 45000, 9))
+    assert [n["first_word"] for n in found["phrases"]] == list(range(5, 45000, 9))
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     text = "Some long enough prose, with marks and more words. " * 3
     page = f"<nav><a href=/>Home</a></nav><script>a='</p>'</script><article><h1>A &amp; B</h1><p>{text}<p>x\n y</article><div class=comments><p>{text}</div><footer>c</footer>"
