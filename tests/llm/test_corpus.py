@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwise.llm import curve_packing, licenses, main_text, queries, tokens
+from tillwise.llm import curve_packing, licenses, main_text, queries, tokens, toxicity
 from tillwise.llm import near_duplicates as near_duplicates_module
 from tillwise.llm.class_model import class_model_scores
 from tillwise.llm.components import connected_components
@@ -214,7 +214,7 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text.kept_blocks(main_text.page_tree(""), np.zeros(1)) == []
 
 
-def test_nearest_examples_equal_all_cosines(spark):
+def test_nearest_examples_equal_all_cosines(spark, monkeypatch):
     rude = ["grumblefish", "snarkwit"]  # stand for toxic words
     texts = [" ".join(prose(k) + ([rude[k // 4 % 2]] * (1 + k % 3) if k % 4 == 0 else [])) for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)] + [(None, 1), (5, None)], "doc_id long, toxic int")
@@ -227,6 +227,7 @@ def test_nearest_examples_equal_all_cosines(spark):
     rnd = np.random.default_rng(3)
     vectors = [(np.sort(rnd.choice(len(index.terms), 40, replace=False)), rnd.integers(1, 5, 40)) for _ in range(30)] + [(np.arange(len(index.terms)), np.arange(1, len(index.terms) + 1))]
     without = rnd.integers(0, 200, len(vectors))
+    monkeypatch.setattr(toxicity, "BLOCK", 8)  # so that some blocks are skipped
     for (places, times), own, (near, similar) in zip(vectors, without, index.nearest(vectors, without), strict=True):
         every = dense[:, places] @ index._scaled(places, times)
         every[own] = 0

@@ -29,7 +29,7 @@ from tillwise.sources.sinks import materialize
 #: Bytes of a word that count; inflected forms mostly share them.
 TERM_BYTES = 7
 #: Texts that are compared with the examples at once, and examples of a block.
-TEXTS, BLOCK = 64, 128
+TEXTS, BLOCK = 128, 512
 #: Evidence, as a likelihood ratio statistic, from which a term that tells the classes apart weighs more.
 EVIDENCE = 16.0
 #: Share of the examples from which a term is kept apart as common.
@@ -139,15 +139,18 @@ class NearestExamples:
                 cosines[i] = np.bincount(np.concatenate([example[x] for x in spans]), weights, width)
         if without is not None:
             cosines[np.arange(len(vectors)), without] = -2
-        # common terms can only add to a cosine, so the last of the nearest has at least this
-        least = np.partition(cosines, -self.neighbours)[:, -self.neighbours] if n > self.neighbours else np.zeros(len(vectors))
-        reach = cosines.reshape(len(vectors), -1, BLOCK).max(axis=2) + common @ highest + 1e-5 >= least[:, None]
+        # common terms can only add to a cosine, so if so many blocks have an example of at least this, the nearest do too
+        highest_yet = cosines.reshape(len(vectors), -1, BLOCK).max(axis=2)
+        enough = highest_yet.shape[1] >= self.neighbours
+        least = np.partition(highest_yet, -self.neighbours)[:, -self.neighbours] if enough else np.zeros(len(vectors))
+        reach = highest_yet + common @ highest + 1e-5 >= least[:, None]
         for k in range(reach.shape[1]):
             texts, block = np.flatnonzero(reach[:, k]), slice(k * BLOCK, (k + 1) * BLOCK)
             cosines[texts, block] += common[texts] @ matrix[:, block]
-        for own in cosines[:, :n]:
-            least = np.partition(own, -self.neighbours)[-self.neighbours] if n > self.neighbours else 0
-            near = np.flatnonzero((own >= least) & (own > 0))
+        for own, bound in zip(cosines[:, :n], least, strict=True):
+            near = np.flatnonzero((own >= bound) & (own > 0))
+            if len(near) > self.neighbours:
+                near = near[own[near] >= np.partition(own[near], -self.neighbours)[-self.neighbours]]
             near = near[np.lexsort((near, -own[near]))[: self.neighbours]]
             yield near, own[near].astype(float)
 
