@@ -107,13 +107,14 @@ def tokenizer():
     return tokens.read_tokenizer()
 
 
-def test_encoder_equals_the_tokenizer(tokenizer):
+@pytest.mark.parametrize("ordinary_specials", [True, False])
+def test_encoder_equals_the_tokenizer(tokenizer, ordinary_specials):
     plain, rnd = Tokenizer.from_str(tokenizer), random.Random(2)
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = ordinary_specials
     texts = ["", None, "a  b", " \n\n x", "<|endoftext|>", "x  y", "don't 12ab"]
     texts += ["".join(rnd.choice([" ", "\n", "\t", "a", "é", "'s", "1", ",", "ab"]) for _ in range(rnd.randrange(25))) for _ in range(2000)]
     for part in (texts[:5] + texts[7:], texts[5:7]):
-        for start, ids, first in tokens.text_encoder(tokenizer).encode(pa.array(part)):
+        for start, ids, first in tokens.text_encoder(tokenizer, ordinary_specials).encode(pa.array(part)):
             for k in range(len(first) - 1):
                 assert ids[first[k] : first[k + 1]].tolist() == plain.encode(part[start + k] or "", add_special_tokens=False).ids
 
