@@ -1,6 +1,6 @@
 """What plans shuffle and broadcast: item tables are small in compressed files but have many rows."""
 
-from tillwise.operators import backtest
+from tillwise.operators import backtest, pricing
 from tillwise.plans import jobs
 from tests.conftest import data_root
 
@@ -13,3 +13,5 @@ def test_recommendations_are_never_broadcast(spark):
     st = jobs.Stages(spark, data_root())
     priced = backtest.price_lines(backtest.test_lines(st.lines), st.recs)
     assert "BroadcastHashJoin" not in _plan(priced) and "SortMergeJoin" in _plan(priced)
+    found = pricing.lookup_prices(st.recs, jobs.read_raw(spark, data_root(), "price_requests"))
+    assert "SortMergeJoin [item_name" in _plan(found)
