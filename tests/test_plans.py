@@ -1,6 +1,10 @@
 """What plans shuffle and broadcast: item tables are small in compressed files but have many rows."""
 
-from tillwise.operators import backtest, pricing
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tillwise.operators import backtest, cleaning, pricing
 from tillwise.plans import jobs
 from tests.conftest import data_root
 
@@ -15,3 +19,13 @@ def test_recommendations_are_never_broadcast(spark):
     assert "BroadcastHashJoin" not in _plan(priced) and "SortMergeJoin" in _plan(priced)
     found = pricing.lookup_prices(st.recs, jobs.read_raw(spark, data_root(), "price_requests"))
     assert "SortMergeJoin [item_name" in _plan(found)
+
+
+def test_only_lines_that_may_be_repeated_are_compared(spark):
+    start = dt.datetime(2024, 5, 1)
+    rows = [(i, start, i) for i in range(1000)] + [(7, start + dt.timedelta(1), -7), (None, start, 1), (None, start, 1)]
+    raw = spark.createDataFrame(rows, "transaction_id long, loaded_at timestamp, quantity long")
+    once, others = cleaning.part_repeated(raw)
+    assert once.count() == 999 and once.filter("transaction_id = 7 or transaction_id is null").count() == 0
+    latest = once.unionByName(cleaning.latest_versions(others))
+    assert latest.count() == 1001 and latest.filter(F.col("transaction_id") == 7).first().quantity == -7
