@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tillwise.operators import backtest, cleaning, pricing
-from tillwise.plans import jobs
+from tillwise.plans import jobs, runs
 from tests.conftest import data_root
 
 
@@ -29,3 +29,8 @@ def test_only_lines_that_may_be_repeated_are_compared(spark):
     assert once.count() == 999 and once.filter("transaction_id = 7 or transaction_id is null").count() == 0
     latest = once.unionByName(cleaning.latest_versions(others))
     assert latest.count() == 1001 and latest.filter(F.col("transaction_id") == 7).first().quantity == -7
+
+
+def test_valid_and_rejected_lines_are_written_without_a_sort(spark, tmp_path):
+    runs.clean_lines_run(spark, data_root(), str(tmp_path))
+    assert list(tmp_path.glob("order_lines/*.parquet")) and not list(tmp_path.glob("order_lines/rejected=*"))

@@ -31,9 +31,12 @@ def _write(df: DataFrame, out: str, name: str, **kw) -> str:
 
 
 def clean_lines_run(spark: SparkSession, root: str, out: str) -> cleaning.Cleaned:
-    """Write the valid lines and the rejected ones (``order_lines``, by ``rejected``) in one pass."""
+    """Write the valid lines and the rejected ones (``order_lines``, told apart by ``rejected``) in one pass.
+
+    One folder for both spares the sort that a write by ``rejected`` needs.
+    """
     settled = cleaning.settled_lines(read_raw(spark, root, "order_lines"))
-    path = _write(settled, out, "order_lines", partition_by=["rejected"])
+    path = _write(settled, out, "order_lines")
     return cleaning.stored_lines(spark.read.schema(settled.schema).parquet(path))
 
 
