@@ -34,3 +34,10 @@ def test_only_lines_that_may_be_repeated_are_compared(spark):
 def test_valid_and_rejected_lines_are_written_without_a_sort(spark, tmp_path):
     runs.clean_lines_run(spark, data_root(), str(tmp_path))
     assert list(tmp_path.glob("order_lines/*.parquet")) and not list(tmp_path.glob("order_lines/rejected=*"))
+
+
+def test_features_and_priced_lines_are_written_once(spark, tmp_path):
+    ms = jobs.ModelStages(spark, data_root())
+    runs.features_run(ms, str(tmp_path))
+    runs.priced_lines_run(ms.st, str(tmp_path))
+    assert all(f"{tmp_path}/" in f for f in ms.features.inputFiles() + ms.st.priced.inputFiles())
