@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import backtest, cleaning, pricing
 from tillwise.plans import jobs, runs
+from tillwise.streaming.merge import LineStore
 from tests.conftest import data_root
 
 
@@ -41,3 +42,9 @@ def test_features_and_priced_lines_are_written_once(spark, tmp_path):
     runs.features_run(ms, str(tmp_path))
     runs.priced_lines_run(ms.st, str(tmp_path))
     assert all(f"{tmp_path}/" in f for f in ms.features.inputFiles() + ms.st.priced.inputFiles())
+
+
+def test_lines_of_the_store_are_cleaned_without_a_shuffle(spark, tmp_path):
+    store = LineStore(spark, str(tmp_path))
+    store.apply_batch(jobs.raw_lines(spark, data_root()), 0)
+    assert "Exchange" not in _plan(store.clean_lines())
