@@ -1,110 +1,95 @@
 """Streaming outlet-day totals that stay correct under late rows and corrections.
 
-Arriving lines are typed and validated with the batch cleaners, then a
-per-transaction state (Spark's checkpointed state store) remembers the
-contribution of the latest version of each id. When a newer version
-arrives, the state emits signed deltas: minus the old contribution, plus the
-new one (a void or rejected version contributes nothing). A streaming
-aggregation sums the deltas per (outlet_id, sale_date) in update mode, so
-every correction re-emits the affected totals. No watermark is used, so a
-row arriving weeks after its sale still counts; the price is state kept per
-transaction id, which belongs in a RocksDB state store at scale.
+Arriving lines are typed and validated with the batch cleaners. Each
+micro-batch is compared with the lines counted before: when a newer version of
+a line arrives, its old contribution is taken off and the new one added (a void
+or rejected version contributes nothing). The totals of every outlet-day that
+changes are written again. A row arriving weeks after its sale still counts.
+
+The counted lines are kept in the checkpoint folder, one folder for each
+micro-batch. A batch reads only those before it and overwrites its own, so a
+restart never counts twice.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
-from tillwise.operators.cleaning import type_lines
+from tillwise.operators.cleaning import part_marked, type_lines
 
-DELTA_SCHEMA = "outlet_id long, sale_date date, d_lines long, d_units long, d_revenue long"
-STATE_SCHEMA = "loaded_us long, valid boolean, outlet_id long, sale_date date, quantity long, revenue long"
+DAY = ["outlet_id", "sale_date"]
+CONTRIBUTION = "loaded_us long, valid boolean, outlet_id long, sale_date date, quantity long, revenue long"
+COUNTED_SCHEMA = f"transaction_id long, now struct<{CONTRIBUTION}>, before struct<{CONTRIBUTION}>, batch_id long"
+TOTALS_SCHEMA = "outlet_id long, sale_date date, lines long, units long, revenue long, batch_id long"
 
 
-def contributions(stream: DataFrame) -> DataFrame:
-    """Typed arriving lines with a ``valid`` flag (not void and passing every check)."""
-    typed = type_lines(stream)
+def contributions(lines: DataFrame) -> DataFrame:
+    """What each raw line adds to its outlet-day (``now``); only lines that aren't void and pass every check are ``valid``."""
+    typed = type_lines(lines)
     valid = F.col("reason").isNull() & F.col("quantity").isNotNull() & (F.col("quantity") != 0)
     return typed.select(
         "transaction_id",
-        (F.unix_micros(F.col("loaded_at"))).alias("loaded_us"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        "outlet_id",
-        F.col("sale_date_p").alias("sale_date"),
-        "quantity",
-        "revenue",
+        F.struct(
+            F.coalesce(F.unix_micros("loaded_at"), F.lit(-(1 << 63))).alias("loaded_us"),
+            F.coalesce(valid, F.lit(False)).alias("valid"),
+            "outlet_id",
+            F.col("sale_date_p").alias("sale_date"),
+            "quantity",
+            "revenue",
+        ).alias("now"),
     )
 
 
-def _deltas(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(frames), ignore_index=True)
-    latest = batch.loc[batch["loaded_us"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(latest["loaded_us"]) <= int(old[0]):
-        return
-    rows = []
-    if old is not None and old[1]:
-        rows.append((old[2], old[3], -1, -int(old[4]), -int(old[5])))
-    if bool(latest["valid"]):
-        rows.append((int(latest["outlet_id"]), latest["sale_date"], 1, int(latest["quantity"]), int(latest["revenue"])))
-    state.update(
-        (
-            int(latest["loaded_us"]),
-            bool(latest["valid"]),
-            None if pd.isna(latest["outlet_id"]) else int(latest["outlet_id"]),
-            latest["sale_date"],
-            None if pd.isna(latest["quantity"]) else int(latest["quantity"]),
-            None if pd.isna(latest["revenue"]) else int(latest["revenue"]),
-        )
-    )
-    if rows:
-        yield pd.DataFrame(rows, columns=["outlet_id", "sale_date", "d_lines", "d_units", "d_revenue"])
-
-
-def line_deltas(stream: DataFrame) -> DataFrame:
-    """Signed per-line changes to the outlet-day totals, from the latest version of each id."""
-    # Ship the state function by value, so executors need no installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (
-        contributions(stream)
-        .groupBy("transaction_id")
-        .applyInPandasWithState(_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
-    )
-
+def changed_lines(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """Latest contribution (``now``) of each arrived line newer than the one counted (``before``, null for a new line).
 
-def outlet_day_totals(stream: DataFrame) -> DataFrame:
-    """Running lines, units and revenue per outlet-day; emit in update mode."""
-    return line_deltas(stream).groupBy("outlet_id", "sale_date").agg(
-        F.sum("d_lines").cast("long").alias("lines"),
-        F.sum("d_units").cast("long").alias("units"),
-        F.sum("d_revenue").cast("long").alias("revenue"),
+    Counted lines are shuffled only if their id may be among those that arrived.
+    """
+    again = part_marked(counted.select("transaction_id", "now"), arrived.select("transaction_id"))[1]
+    rows = arrived.withColumn("new", F.lit(True)).unionByName(again.withColumn("new", F.lit(False)))
+
+    def latest(side: Column) -> Column:
+        return F.max_by("now", F.when(side, F.col("now.loaded_us")))
+
+    both = rows.groupBy("transaction_id").agg(latest(F.col("new")).alias("now"), latest(~F.col("new")).alias("before"))
+    newer = F.col("before").isNull() | (F.col("now.loaded_us") > F.col("before.loaded_us"))
+    return both.filter(F.col("now").isNotNull() & newer)
+
+
+def updated_totals(changed: DataFrame, totals: DataFrame) -> DataFrame:
+    """Lines, units and revenue of every outlet-day that ``changed`` lines touch, from the ``totals`` emitted before."""
+    sides = F.array(*[F.struct(F.lit(sign).alias("lines"), F.col(side).alias("line")) for sign, side in ((-1, "before"), (1, "now"))])
+    steps = changed.select(F.inline(sides)).filter("line.valid").select(
+        "line.outlet_id",
+        "line.sale_date",
+        F.col("lines").cast("long"),
+        (F.col("lines") * F.col("line.quantity")).alias("units"),
+        (F.col("lines") * F.col("line.revenue")).alias("revenue"),
+        F.lit(True).alias("touched"),
     )
+    last = totals.groupBy(*DAY).agg(F.max_by(F.struct("lines", "units", "revenue"), "batch_id").alias("_t"))
+    rows = steps.unionByName(last.select(*DAY, "_t.*", F.lit(False).alias("touched")))
+    sums = [F.sum(c).cast("long").alias(c) for c in ("lines", "units", "revenue")]
+    return rows.groupBy(*DAY).agg(*sums, F.max("touched").alias("touched")).filter("touched").drop("touched")
 
 
 def start_totals(stream: DataFrame, updates_path: str, checkpoint: str, trigger_once: bool = False):
-    """Start the totals query; each micro-batch's updated rows land in ``updates_path/batch_id=N``.
+    """Start the totals query; each micro-batch's updated rows land in ``updates_path/batch_id=N``."""
+    lines_path = f"{checkpoint}/counted-lines"
 
-    Writing by batch id makes a replayed batch overwrite its own output, so a
-    restart from the checkpoint never double counts.
-    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def earlier(path: str, schema: str) -> DataFrame:
+            return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id) if batch_id else spark.createDataFrame([], schema)
 
-    def write(updates: DataFrame, batch_id: int) -> None:
-        (
-            updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(updates_path)
-        )
+        own = f"{lines_path}/batch_id={batch_id}"
+        changed_lines(contributions(batch), earlier(lines_path, COUNTED_SCHEMA)).write.mode("overwrite").parquet(own)
+        totals = updated_totals(spark.read.parquet(own), earlier(updates_path, TOTALS_SCHEMA))
+        totals.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
 
-    w = outlet_day_totals(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger_once:
         w = w.trigger(availableNow=True)
     return w.start()
