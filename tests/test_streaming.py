@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tillwise.operators.cleaning import valid_lines
 from tillwise.sources import read_raw
-from tillwise.streaming import hourly, revenue
+from tillwise.streaming import hourly, merge, revenue
 
 
 def test_live_and_late_revenue_add_up(spark, tmp_path):
@@ -59,3 +59,17 @@ def test_outlet_day_totals_follow_corrections_after_a_restart(spark, tmp_path):
     want = valid_lines(lines.unionByName(changed)).groupBy("outlet_id", "sale_date").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
     got = revenue.latest_totals(spark.read.parquet(updates))
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 and want.count()
+
+
+def test_a_batch_rewrites_only_its_own_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MERGED", 3)
+    raw = read_raw(spark, data_root(), "order_lines").filter("transaction_id % 10 = 0")
+    store, part = merge.LineStore(spark, str(tmp_path / "store")), F.pmod(F.xxhash64("transaction_id", "loaded_at"), F.lit(5))
+    written = []
+    for k in range(5):
+        store.apply_batch(raw.filter(part == k), k)
+        written.append(sum(spark.read.parquet(str(p)).count() for p in (tmp_path / "store/state").glob(f"{k}-*")))
+    assert written[4] == raw.filter(part == 4).select("transaction_id").distinct().count()
+    assert [level for _, level in store._folders()] == [1, 0, 0]  # the first three are merged
+    got, want = store.clean_lines(), valid_lines(raw)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 and want.count()
