@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillwise.operators import cubes, readings, spells, visits
+from tillwise.operators import baskets, cubes, readings, spells, visits
 from tillwise.operators.cleaning import clean_order_lines
 from tillwise.plans import jobs, runs
 from tillwise.sources import read_raw
@@ -101,3 +101,13 @@ def test_a_line_without_a_load_time_keeps_its_values(spark):
     # any other version of the line is later
     both = alone.withColumn("loaded_at", F.lit(None).cast("timestamp")).unionAll(alone.withColumn("quantity", F.lit(9).cast("long")))
     assert [r.quantity for r in clean_order_lines(both).valid.collect()] == [9]
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_baskets_are_dealt_once_for_their_pairs(spark):
+    lines = spark.createDataFrame([(1, DAY, 4, f"i{k}") for k in range(3)], "outlet_id long, sale_date date, table_no long, item_name string")
+    # one for either side of the pairs, and one to add them up
+    assert shuffles(baskets.co_occurrence(lines)) == 3
