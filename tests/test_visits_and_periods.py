@@ -111,3 +111,9 @@ def test_baskets_are_dealt_once_for_their_pairs(spark):
     lines = spark.createDataFrame([(1, DAY, 4, f"i{k}") for k in range(3)], "outlet_id long, sale_date date, table_no long, item_name string")
     # one for either side of the pairs, and one to add them up
     assert shuffles(baskets.co_occurrence(lines)) == 3
+
+
+def test_visits_are_added_up_after_one_shuffle(spark):
+    rows = [(1, DAY, 4, "09:00", "09:30", f"i{k}", 1, 10) for k in range(3)]
+    schema = "outlet_id long, sale_date date, table_no long, visit_start string, visit_end string, item_name string, quantity long, revenue long"
+    assert shuffles(visits.table_visits(spark.createDataFrame(rows, schema))) == 1

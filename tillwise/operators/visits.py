@@ -29,8 +29,13 @@ def with_visits(lines: DataFrame, gap_minutes: int = 60) -> DataFrame:
 
 
 def table_visits(lines: DataFrame) -> DataFrame:
-    """One row for each visit of a table from ``with_visits``, with its lines, different items, units and revenue."""
-    return lines.groupBy(*VISIT).agg(
+    """One row for each visit of a table from ``with_visits``, with its lines, different items, units and revenue.
+
+    Lines are dealt by table and day, so that items are told apart and visits
+    added up after a single shuffle.
+    """
+    dealt = lines.select(*VISIT, "visit_end", "item_name", "quantity", "revenue").repartition(*TABLE_DAY)
+    return dealt.groupBy(*VISIT).agg(
         F.first("visit_end").alias("visit_end"),
         F.count(F.lit(1)).alias("line_count"),
         F.countDistinct("item_name").alias("item_count"),
