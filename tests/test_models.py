@@ -26,6 +26,13 @@ def test_linear_predictions_match_lstsq(stages):
     assert np.allclose(got, want, rtol=1e-6, atol=1e-9)
 
 
+def test_linear_fit_leaves_rows_where_they_are(stages):
+    own = jobs.ModelStages(stages.spark, stages.root, stages.st)
+    own.features = stages.features
+    assert own.linear.features == config.FEATURES
+    assert "train" not in vars(own)  # the rows dealt anew for the forests
+
+
 def test_linear_fit_on_singular_design(spark):
     # Two identical columns and a full one-hot pair: only predictions are defined.
     rows = [(float(i % 3), float(i % 3), float(i % 2), float(1 - i % 2), float(2 * (i % 3) + (i % 2) + 0.1 * (i % 5))) for i in range(40)]
