@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillwise.operators import baskets, cubes, readings, spells, visits
+from tillwise.operators import baskets, cleaning, cubes, readings, spells, visits
 from tillwise.operators.cleaning import clean_order_lines
 from tillwise.plans import jobs, runs
 from tillwise.sources import read_raw
@@ -117,3 +117,13 @@ def test_visits_are_added_up_after_one_shuffle(spark):
     rows = [(1, DAY, 4, "09:00", "09:30", f"i{k}", 1, 10) for k in range(3)]
     schema = "outlet_id long, sale_date date, table_no long, visit_start string, visit_end string, item_name string, quantity long, revenue long"
     assert shuffles(visits.table_visits(spark.createDataFrame(rows, schema))) == 1
+
+
+def test_few_other_ids_share_a_mark(spark):
+    ids = spark.range(3_200_000).withColumnRenamed("id", "transaction_id")
+    repeated = ids.filter("transaction_id < 3000000")
+    once, maybe = cleaning.part_marked(ids, repeated)
+    assert once.filter("transaction_id < 3000000").isEmpty()
+    others = maybe.filter("transaction_id >= 3000000").count()
+    assert others + once.count() == 200_000
+    assert others < 4_000
