@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.config import PricingPolicy
-from tillwise.operators import pricing, segments, stats, timeseries
+from tillwise.operators import pricing, ranking, segments, stats, timeseries
 from tillwise.plans import jobs
 
 
@@ -123,3 +123,20 @@ def test_decomposition_fails_on_a_gap_or_a_short_series(spark, days):
 def test_reports_leave_unused_columns_unread(spark):
     plan = jobs.daily_metrics(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "order_note" not in plan
+
+
+def test_items_of_equal_demand_are_ranked_in_many_parts(spark):
+    # Made-up items for the test: nearly all sell 2 units a day, and some have the same revenue.
+    rows = [(f"item {i:04d}", 2.0 if i % 50 else 3.5, 100 + i * i % 90_000) for i in range(2000)]
+    profile = spark.createDataFrame(rows, "item_name string, median_daily_qty double, total_revenue long")
+    ranked = segments.demand_class(profile)
+    want = [r[0] for r in sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))]
+    got = sorted(ranked.collect(), key=lambda r: r.demand_rank)
+    assert [(r.item_name, r.demand_rank) for r in got] == [(name, i + 1) for i, name in enumerate(want)]
+    assert [r.demand_class for r in got] == ["High Demand"] * 1000 + ["Low Demand"] * 1000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as the rows are dealt to the tasks
+    try:
+        parts = segments.demand_class(profile).groupBy(F.spark_partition_id()).agg(F.count("demand_rank"), F.max("demand_rank")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(r[1] for r in parts) < 1000
