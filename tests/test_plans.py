@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tillwise.operators import backtest, cleaning, pricing
+from tillwise.operators import backtest, cleaning, pricing, quality
 from tillwise.plans import jobs, runs
 from tillwise.streaming.merge import LineStore
 from tests.conftest import data_root
@@ -32,6 +32,15 @@ def test_only_lines_that_may_be_repeated_are_compared(spark):
     assert latest.count() == 1001 and latest.filter(F.col("transaction_id") == 7).first().quantity == -7
 
 
+def test_whole_rows_are_compared_only_where_an_id_may_be_repeated(spark):
+    start = dt.datetime(2024, 5, 1)
+    rows = [(i, start, "a") for i in range(1000)] + [(7, start, "a"), (8, start + dt.timedelta(1), None), (None, start, None), (None, start, None)]
+    raw = spark.createDataFrame(rows, "transaction_id long, loaded_at timestamp, item_name string")
+    found = quality.duplicate_ids(raw)
+    assert {tuple(r) for r in found.collect()} == {(7, 2, 1, True), (8, 2, 2, False), (None, 2, 1, True)}
+    assert "getbit" in _plan(found).split("partial_min(struct(")[-1]
+
+
 def test_valid_and_rejected_lines_are_written_without_a_sort(spark, tmp_path):
     runs.clean_lines_run(spark, data_root(), str(tmp_path))
     assert list(tmp_path.glob("order_lines/*.parquet")) and not list(tmp_path.glob("order_lines/rejected=*"))

Compare whole rows only where an id may be repeated (duplicate_ids)

Symptom: input_validation_run shuffled, sorted and spilled all raw sales lines with all their columns to find repeated ids.
Evidence: 88 MB shuffled and 0.10 GB of disk over 0.44 million lines; over 4.4 million lines it was stopped at 0.75 GB of disk. One stage, the comparison of rows per id, had written 485 MB by then.
Fix: ids that may be repeated are found first, from the ids alone, and only their rows are grouped and compared. Cleaning finds repeated lines in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3828 -> 2791 s, shuffle 11.55 -> 3.99 GB, spill 3.20 -> 0.03 GB, read 8.07 -> 8.23 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 740 -> 740 MB; at 6 GB of input CPU 16157 -> 12107 s, shuffle 79.78 -> 35.26 GB, spill 60.56 -> 4.70 GB, read 48.13 -> 49.09 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 2285 -> 2253 s, shuffle 11.39 -> 3.90 GB, spill 2.95 -> 0.12 GB, read 7.73 -> 7.89 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tillwise import config
 from tillwise.functions import clean_text
+from tillwise.operators.cleaning import part_repeated
 
 
 def require_empty(check: DataFrame, message: str) -> DataFrame:
@@ -68,9 +69,12 @@ def domain_violations(raw: DataFrame, domains: dict = config.LINE_DOMAINS) -> Da
 
 
 def duplicate_ids(raw: DataFrame, key: str = "transaction_id", version: str = "loaded_at") -> DataFrame:
-    """Keys on two or more rows, with their row count, distinct versions and whether all rows are equal."""
+    """Keys on two or more rows, with their row count, distinct versions and whether all rows are equal.
+
+    Whole rows are only shuffled and compared where their key may be repeated.
+    """
     row = F.struct(*[F.col(c) for c in raw.columns])
-    per = raw.groupBy(key).agg(
+    per = part_repeated(raw, key)[1].groupBy(key).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.size(F.collect_set(version)).cast("long").alias("version_count"),
         F.min(row).alias("_lo"),
