@@ -1,6 +1,7 @@
 """What plans shuffle and broadcast: item tables are small in compressed files but have many rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,27 @@ def test_whole_rows_are_compared_only_where_an_id_may_be_repeated(spark):
     assert "getbit" in _plan(found).split("partial_min(struct(")[-1]
 
 
+def test_day_attributes_are_picked_without_sorting_all_lines(spark):
+    day = dt.date(2024, 5, 1)
+    columns = ["transaction_id", "outlet_id", "sale_date", *quality.DAY_ATTRIBUTES]
+    rows = [
+        (3, 1, day, "May", "Wednesday", False, "Dry Day", 30.5, "Term", 9),
+        (2, 1, day, "May", None, True, "Dry Day", None, "Term", 8),
+        (None, 1, day, "May", None, True, "Dry Day", -0.0, "Term", 7),
+        (4, 1, day, "May", None, True, "Dry Day", 31.0, "Term", 7),
+        (5, 2, day, None, None, None, None, -0.0, None, None),
+        (None, 3, day, "May", "Wednesday", False, "Dry Day", 30.5, "Term", 9),
+    ]
+    types = "transaction_id long, outlet_id long, sale_date date, month string, day_of_week string, is_weekend boolean, weather string, temperature double, academic_period string, footfall long"
+    found = quality.line_day_attributes(spark.createDataFrame(rows, types).select(*columns))
+    assert {r.outlet_id: str(tuple(r)[2:]) for r in found.collect()} == {
+        1: str(rows[1][3:]),
+        2: str(rows[4][3:]),
+        3: str((None,) * 7),
+    }
+    assert re.findall(r"\w+Aggregate", _plan(found))[-1] == "HashAggregate"
+
+
 def test_valid_and_rejected_lines_are_written_without_a_sort(spark, tmp_path):
     runs.clean_lines_run(spark, data_root(), str(tmp_path))
     assert list(tmp_path.glob("order_lines/*.parquet")) and not list(tmp_path.glob("order_lines/rejected=*"))

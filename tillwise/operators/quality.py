Pick day attributes without sorting all lines (line_day_attributes)

Symptom: in input_validation_run, the comparison of daily sheets with sales lines sorted every line in each task and could spill.
Evidence: the plan has a SortAggregate right above the scan of the lines, because texts can't be updated in place in a hash aggregate.
Fix: lines of an outlet-day with the same texts are merged first, in a hash aggregate; only the few rows that are left are sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3828 -> 2791 s, shuffle 11.55 -> 3.99 GB, spill 3.20 -> 0.03 GB, read 8.07 -> 8.23 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 740 -> 740 MB; at 6 GB of input CPU 16157 -> 12107 s, shuffle 79.78 -> 35.26 GB, spill 60.56 -> 4.70 GB, read 48.13 -> 49.09 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 2285 -> 2253 s, shuffle 11.39 -> 3.90 GB, spill 2.95 -> 0.12 GB, read 7.73 -> 7.89 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -205,9 +205,16 @@ DAY_ATTRIBUTES = ("month", "day_of_week", "is_weekend", "weather", "temperature"
 
 
 def line_day_attributes(lines: DataFrame) -> DataFrame:
-    """Day attributes per outlet-day from the line with the smallest transaction id."""
-    first = F.min_by(F.struct(*[F.col(c) for c in DAY_ATTRIBUTES]), F.col("transaction_id"))
-    return lines.groupBy("outlet_id", "sale_date").agg(first.alias("_d")).select("outlet_id", "sale_date", "_d.*")
+    """Day attributes per outlet-day from the line with the smallest transaction id.
+
+    Lines of a day with the same texts are merged first: a text can't be picked
+    by an aggregate without sorting its input, and few rows are left to sort.
+    """
+    texts = [f.name for f in lines.select(*DAY_ATTRIBUTES).schema if isinstance(f.dataType, T.StringType)]
+    numbers = [F.min_by(c, "transaction_id").alias(c) for c in DAY_ATTRIBUTES if c not in texts]
+    alike = lines.groupBy("outlet_id", "sale_date", *texts).agg(*numbers, F.min("transaction_id").alias("_id"))
+    first = F.min_by(F.struct(*DAY_ATTRIBUTES), "_id")
+    return alike.groupBy("outlet_id", "sale_date").agg(first.alias("_d")).select("outlet_id", "sale_date", "_d.*")
 
 
 def day_sheet_reconciliation(lines: DataFrame, sheets: DataFrame) -> DataFrame:
