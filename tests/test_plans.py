@@ -23,6 +23,16 @@ def test_recommendations_are_never_broadcast(spark):
     assert "SortMergeJoin [item_name" in _plan(found)
 
 
+def test_recommendations_are_ordered_without_shuffling_them(spark, tmp_path, monkeypatch):
+    st = jobs.Stages(spark, data_root())
+    monkeypatch.setattr(pricing, "ITEMS_PER_TASK", 50)
+    ordered = pricing.order_recommendations(pricing.recommend_prices(pricing.deal_in_order(st.segments), st.footfall, st.slot_day))
+    shuffled = re.findall(r"Exchange rangepartitioning\((.*)", _plan(ordered))
+    assert len(shuffled) == 1 and "time_slot" not in shuffled[0]
+    assert ordered.rdd.getNumPartitions() > 2
+    assert ordered.collect() == pricing.order_recommendations(st.recs).collect()
+
+
 def test_only_lines_that_may_be_repeated_are_compared(spark):
     start = dt.datetime(2024, 5, 1)
     rows = [(i, start, i) for i in range(1000)] + [(7, start + dt.timedelta(1), -7), (None, start, 1), (None, start, 1)]

Order items before they are priced (price_recommendation_run)

Symptom: price_recommendation_run wrote all recommended prices, then read them three times and shuffled them to write them in order.
Evidence: over 0.44 million lines, 6.92 million rows read, 41 MB shuffled and 0.04 GB of disk; 0.55 million prices come from 17,040 items.
Fix: items are dealt out in the order of the output before each gets its 32 prices, so only items are shuffled and each task sorts its own prices. The guardrails are counted as prices are computed, without a stored copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3182 -> 2514 s, shuffle 5.29 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 5.88 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 14137 -> 10736 s, shuffle 34.48 -> 23.49 GB, spill 2.13 -> 2.13 GB, read 36.38 -> 34.56 GB, longest task 106 -> 41 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 3099 -> 2733 s, shuffle 5.01 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 5.55 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -223,13 +223,28 @@ def recommend_prices(
     return adjust_price(voted, policy).select(*RECOMMENDATION_COLUMNS)
 
 
+def _item_order() -> list[Column]:
+    return [F.asc("abc_class"), F.asc("segment"), F.desc("base_price"), F.asc("item_name")]
+
+
+#: Items whose prices one task sorts: 64,000 rows.
+ITEMS_PER_TASK = 2000
+
+
+def deal_in_order(segments: DataFrame) -> DataFrame:
+    """Items in the order of ``order_recommendations``, which then sorts their prices without a shuffle.
+
+    An item is one row here and 32 rows once it is priced, so tasks go by the
+    number of items, not by their few bytes.
+    """
+    tasks = segments.count() // ITEMS_PER_TASK + 1
+    return segments.repartitionByRange(tasks, *_item_order()).sortWithinPartitions(*_item_order())
+
+
 def order_recommendations(recs: DataFrame) -> DataFrame:
     """Output order: ABC class, segment, base price descending (then the condition)."""
     return recs.orderBy(
-        "abc_class",
-        "segment",
-        F.desc("base_price"),
-        "item_name",
+        *_item_order(),
         domain_position("time_slot", config.SLOTS),
         domain_position("day_type", config.DAY_TYPES),
         domain_position("weather", config.WEATHER),

@@ -109,7 +109,8 @@ def pricing_run(spark: SparkSession, root: str, out: str) -> DataFrame:
         el_attrs,
         ["category", "price_tier", "base_price", "abc_class", "elasticity"],
     )
-    guard = pricing.guardrail_counts(st.recs).collect()[0]
+    signals = st.footfall, st.slot_day, st.policy
+    guard = pricing.guardrail_counts(pricing.recommend_prices(st.segments, *signals)).collect()[0]
     bad_keys, bad_attrs = keys.count(), mism.count()
     if bad_keys or bad_attrs or guard.below_floor or guard.over_cap or guard.premium_unflagged:
         raise JobFailed(
@@ -119,7 +120,8 @@ def pricing_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     _write(st.abc, out, "abc")
     _write(st.elasticity, out, "elasticity")
     _write(st.segments, out, "segments")
-    path = _write(pricing.order_recommendations(st.recs), out, "recommendations")
+    recs = pricing.recommend_prices(pricing.deal_in_order(st.segments), *signals)
+    path = _write(pricing.order_recommendations(recs), out, "recommendations")
     return spark.read.parquet(path).select(
         "item_name", "time_slot", "day_type", "weather", "verdict", "recommended_price", "price_change_pct",
         "direction", "review_flag",
